@@ -7,11 +7,11 @@ is one grouped aggregation (partial aggregation before the shuffle).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from strata.functions.cleaning import code_gender, code_yes_no, count_flag, leading_factor, normalize_band
-from strata.operators.aggregates import breakdown, sum_by, with_group_total
+from strata.operators.aggregates import breakdown, sum_by
 from strata.sources import feeds
 
 FATALITY = "Fatality"
@@ -19,15 +19,20 @@ FATALITY = "Fatality"
 
 def band_share(casualties: DataFrame) -> DataFrame:
     """Deaths per year, region and normalised age band beside the year-region's
-    total. The bands are aggregated first; the totals are summed from that
-    small per-band result and joined back."""
+    total.
+
+    The bands are aggregated first (map-side partial aggregation), so the
+    window that adds the total sees at most one row per band of a year-region:
+    one scan, no join, and no group larger than the number of bands.
+    """
     deaths = casualties.where((F.col("casualty_severity") == FATALITY)
                               & F.col("crash_year").isNotNull()
                               & F.col("crash_police_region").isNotNull())
     per_band = sum_by(deaths, ["crash_year", "crash_police_region",
                                normalize_band("casualty_agegroup").alias("casualty_group")],
                       {"deaths": "casualty_count"})
-    return with_group_total(per_band, ["crash_year", "crash_police_region"], "deaths", "region_deaths")
+    region = Window.partitionBy("crash_year", "crash_police_region")
+    return per_band.withColumn("region_deaths", F.sum("deaths").over(region))
 
 
 def casualty_band_share(spark: SparkSession, source_dir: str) -> DataFrame:

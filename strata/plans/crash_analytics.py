@@ -4,10 +4,11 @@ A crash is one ``crash_ref_number``; rows sharing it are exact copies and
 count once. Every analysis first keeps one row per crash, reading only the
 columns it needs (the scan is pruned), then aggregates:
 
-    scan → partial dedup → shuffle on crash_ref_number → dedup
+    scan → partial distinct → shuffle on the selected columns → distinct
          → partial aggregate → shuffle on group keys → aggregate
 
-The first shuffle spreads evenly (reference numbers are near-unique). The
+The first shuffle spreads evenly (reference numbers are near-unique) and both
+aggregations are hash-based, with no sort. The
 second carries one partial row per group and task, so even a group holding a
 large share of all crashes (one street holds about a tenth) reaches its
 reducer pre-aggregated.
@@ -34,11 +35,13 @@ MONTH_NAMES = ["January", "February", "March", "April", "May", "June", "July",
 def distinct_crashes(locations: DataFrame, columns: Sequence[str]) -> DataFrame:
     """One row per crash reference number, with the given columns.
 
-    Copies of a crash are exact, so whichever copy is kept carries the same
-    values.
+    Copies of a crash are exact, so the distinct rows of (reference number,
+    columns) are one per crash. This plans as a hash aggregate keyed on the
+    selected columns; ``dropDuplicates([ref])`` would instead keep the first
+    value of each text column, which Spark can only do by sorting.
     """
     needed = [REF] + [c for c in dict.fromkeys(columns) if c != REF]
-    return locations.select(*needed).dropDuplicates([REF])
+    return locations.select(*needed).distinct()
 
 
 def crashes() -> Column:
