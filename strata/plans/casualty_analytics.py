@@ -115,7 +115,29 @@ def factor_casualty_classes(spark: SparkSession, source_dir: str) -> DataFrame:
                    "minor_injuries": "count_minor_injury", "casualties": "count_all_casualties"})
 
 
+def restraint_fatality_rate(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Deaths per casualty by road user type and restraint or helmet use, all years.
+
+    ``death_rate`` is deaths divided by casualties (NULL when there are none),
+    so restraint categories can be compared across road user types.
+    """
+    deaths = F.coalesce(F.sum(F.when(F.col("casualty_severity") == FATALITY, F.col("casualty_count"))),
+                        F.lit(0)).cast("bigint")
+    totals = sum_by(feeds.read_feed(spark, source_dir, feeds.RESTRAINT_USE),
+                    ["casualty_road_user_type", "casualty_restraint_helmet_use"],
+                    {"casualties": "casualty_count", "deaths": deaths})
+    rate = F.when(F.col("casualties") != 0, F.col("deaths").cast("double") / F.col("casualties"))
+    return totals.withColumn("death_rate", rate)
+
+
 # Reference SQL (DuckDB, feeds registered as views under their names).
+RESTRAINT_FATALITY_RATE_SQL = """
+WITH t AS (SELECT casualty_road_user_type, casualty_restraint_helmet_use,
+                  CAST(sum(casualty_count) AS BIGINT) AS casualties,
+                  CAST(coalesce(sum(casualty_count) FILTER (WHERE casualty_severity = 'Fatality'), 0) AS BIGINT) AS deaths
+           FROM restraint_use GROUP BY ALL)
+SELECT *, CASE WHEN casualties <> 0 THEN CAST(deaths AS DOUBLE) / casualties END AS death_rate FROM t"""
+
 _BAND = "replace(regexp_replace(casualty_agegroup, '[a-z]', '', 'g'), '  ', '-')"
 
 CASUALTY_BAND_SHARE_SQL = f"""

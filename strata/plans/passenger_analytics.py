@@ -75,7 +75,81 @@ def airline_yearly_passengers(spark: SparkSession, source_dir: str) -> DataFrame
                   {**PAX_SUMS, "airports": F.count_distinct(lower_label("airport"))})
 
 
+def pax_delivery_lag(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How late passenger rows arrive: per lag in months between the month a
+    row reports and the month its file was delivered, the rows, files and
+    overall passengers. Rows lacking a year or month have a NULL lag."""
+    pax = _passengers(spark, source_dir)
+    delivered = F.year("delivered_at") * 12 + F.month("delivered_at")
+    lag = delivered - (F.col("year") * 12 + F.col("month"))
+    return pax.groupBy(lag.alias("lag_months")).agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.count_distinct("batch_file").alias("files"),
+        F.sum("pax_total").alias("total_passengers"))
+
+
+RESEND_SUFFIX = "_resend.csv"
+
+
+def pax_resend_overlap(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per re-sent file (named ``<original>_resend.csv``): its rows, the rows of
+    its original file, and how many re-sent rows repeat an original row.
+
+    Rows are compared on every reported value (airport, year, month, airline and
+    the three totals, NULLs equal) as multisets: a value repeated twice in the
+    original matches at most two re-sent copies. Each distinct value is counted
+    per file first, so the join carries one row per distinct value and file.
+    """
+    pax = _passengers(spark, source_dir)
+    values = ["airport", "year", "month", "airline", "dom_pax_total", "int_pax_total", "pax_total"]
+    is_resend = F.col("batch_file").endswith(RESEND_SUFFIX)
+    original_name = F.concat(F.expr(f"left(batch_file, length(batch_file) - {len(RESEND_SUFFIX)})"), F.lit(".csv"))
+    resent = (pax.where(is_resend).select(F.col("batch_file").alias("resend_file"),
+                                          original_name.alias("original_file"), *values)
+              .groupBy("resend_file", "original_file", *values).agg(F.count(F.lit(1)).alias("n_resend")))
+    originals = (pax.select(F.col("batch_file").alias("original_file"), *values)
+                 .groupBy("original_file", *values).agg(F.count(F.lit(1)).alias("n_original")))
+    condition = [resent["original_file"] == originals["original_file"]] + [
+        resent[v].eqNullSafe(originals[v]) for v in values]
+    matched = resent.join(originals, condition, "left").select(
+        "resend_file", resent["original_file"], "n_resend",
+        F.least("n_resend", F.coalesce("n_original", F.lit(0))).alias("n_matched"))
+    per_file = matched.groupBy("resend_file", "original_file").agg(
+        F.sum("n_resend").alias("resend_rows"), F.sum("n_matched").alias("matched_rows"))
+    original_rows = (pax.groupBy(F.col("batch_file").alias("original_file"))
+                     .agg(F.count(F.lit(1)).alias("original_rows")))
+    return (per_file.join(original_rows, "original_file", "left")
+            .select("resend_file", "original_file", "resend_rows",
+                    F.coalesce("original_rows", F.lit(0)).alias("original_rows"), "matched_rows"))
+
+
 # Reference SQL (DuckDB, feeds registered as views under their names).
+PAX_DELIVERY_LAG_SQL = """
+SELECT CAST(year(timezone('UTC', delivered_at)) * 12 + month(timezone('UTC', delivered_at)) - (year * 12 + month)
+            AS INTEGER) AS lag_months,
+       CAST(count(*) AS BIGINT) AS rows, CAST(count(DISTINCT batch_file) AS BIGINT) AS files,
+       CAST(sum(pax_total) AS BIGINT) AS total_passengers
+FROM airport_passengers GROUP BY ALL"""
+
+PAX_RESEND_OVERLAP_SQL = """
+WITH r AS (SELECT batch_file AS resend_file, left(batch_file, length(batch_file) - 11) || '.csv' AS original_file,
+                  airport, year, month, airline, dom_pax_total, int_pax_total, pax_total, count(*) AS n_resend
+           FROM airport_passengers WHERE ends_with(batch_file, '_resend.csv') GROUP BY ALL),
+o AS (SELECT batch_file AS original_file, airport, year, month, airline, dom_pax_total, int_pax_total, pax_total,
+             count(*) AS n_original FROM airport_passengers GROUP BY ALL),
+m AS (SELECT r.resend_file, r.original_file, r.n_resend, least(r.n_resend, coalesce(o.n_original, 0)) AS n_matched
+      FROM r LEFT JOIN o ON r.original_file = o.original_file
+       AND r.airport IS NOT DISTINCT FROM o.airport AND r.year IS NOT DISTINCT FROM o.year
+       AND r.month IS NOT DISTINCT FROM o.month AND r.airline IS NOT DISTINCT FROM o.airline
+       AND r.dom_pax_total IS NOT DISTINCT FROM o.dom_pax_total
+       AND r.int_pax_total IS NOT DISTINCT FROM o.int_pax_total AND r.pax_total IS NOT DISTINCT FROM o.pax_total),
+f AS (SELECT resend_file, original_file, CAST(sum(n_resend) AS BIGINT) AS resend_rows,
+             CAST(sum(n_matched) AS BIGINT) AS matched_rows FROM m GROUP BY ALL),
+c AS (SELECT batch_file AS original_file, count(*) AS original_rows FROM airport_passengers GROUP BY ALL)
+SELECT f.resend_file, f.original_file, f.resend_rows, CAST(coalesce(c.original_rows, 0) AS BIGINT) AS original_rows,
+       f.matched_rows
+FROM f LEFT JOIN c ON f.original_file = c.original_file"""
+
 _SUMS = ("CAST(sum(dom_pax_total) AS BIGINT) AS domestic, CAST(sum(int_pax_total) AS BIGINT) AS international, "
          "CAST(sum(pax_total) AS BIGINT) AS total_passengers")
 
