@@ -98,7 +98,8 @@ def pax_resend_overlap(spark: SparkSession, source_dir: str) -> DataFrame:
     Rows are compared on every reported value (airport, year, month, airline and
     the three totals, NULLs equal) as multisets: a value repeated twice in the
     original matches at most two re-sent copies. Each distinct value is counted
-    per file first, so the join carries one row per distinct value and file.
+    per file first, so the join carries one row per distinct value and file,
+    and only the rows of files that were re-sent are counted on the original side.
     """
     pax = _passengers(spark, source_dir)
     values = ["airport", "year", "month", "airline", "dom_pax_total", "int_pax_total", "pax_total"]
@@ -107,7 +108,10 @@ def pax_resend_overlap(spark: SparkSession, source_dir: str) -> DataFrame:
     resent = (pax.where(is_resend).select(F.col("batch_file").alias("resend_file"),
                                           original_name.alias("original_file"), *values)
               .groupBy("resend_file", "original_file", *values).agg(F.count(F.lit(1)).alias("n_resend")))
+    # Only files that were re-sent need their rows counted.
+    resent_names = resent.select("original_file").distinct()
     originals = (pax.select(F.col("batch_file").alias("original_file"), *values)
+                 .join(resent_names, "original_file", "left_semi")
                  .groupBy("original_file", *values).agg(F.count(F.lit(1)).alias("n_original")))
     condition = [resent["original_file"] == originals["original_file"]] + [
         resent[v].eqNullSafe(originals[v]) for v in values]

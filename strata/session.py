@@ -63,3 +63,14 @@ def fresh_area(spark: SparkSession, label: str) -> tuple[str, str]:
     token = uuid.uuid4().hex[:12]
     name = f"strata_{label}_{token}"
     return name, f"{shared_dir(spark)}/strata/{label}-{token}"
+
+
+def shuffle_partitions_for(input_bytes: int, target_bytes: int = 256 * 1024 ** 2,
+                           minimum: int = 200) -> int:
+    """A shuffle partition count giving about ``target_bytes`` of input each.
+
+    Set ``spark.sql.shuffle.partitions`` from the largest input a job reads:
+    adaptive execution coalesces partitions that turn out small, but it never
+    splits a shuffle into more partitions than this count.
+    """
+    return max(minimum, -(-input_bytes // target_bytes))
