@@ -176,7 +176,7 @@ FROM airport_passengers GROUP BY ALL"""
 
 PAX_MONTH_REVISIONS_SQL = """
 SELECT year, month, CAST(count(DISTINCT batch_file) AS BIGINT) AS files, CAST(count(*) AS BIGINT) AS rows,
-       timezone('UTC', min(delivered_at)) AS first_delivery, timezone('UTC', max(delivered_at)) AS last_delivery
+       min(delivered_at) AS first_delivery, max(delivered_at) AS last_delivery
 FROM airport_passengers GROUP BY ALL"""
 
 AIRPORT_MONTH_BREAKDOWN_SQL = """
