@@ -128,12 +128,17 @@ def write_silver(spark: SparkSession, table: str, source: DataFrame, namespace:
     return name
 
 
-def read_silver(spark: SparkSession, name: str) -> DataFrame:
-    """Read a stored silver table in its cleaned column order."""
-    table = name.split(".")[-1]
+def silver_columns(spark: SparkSession, table: str) -> list[str]:
+    """Column order of a cleaned table: its transform applied to an empty frame
+    of the feed's schema (analysis only, no job runs)."""
     feed, transform, _ = SILVER_TABLES[table]
-    columns = transform(spark.createDataFrame([], feeds.FEED_SCHEMAS[feed])).columns
-    return read_table(spark, name, columns)
+    return transform(spark.createDataFrame([], feeds.FEED_SCHEMAS[feed])).columns
+
+
+def read_silver(spark: SparkSession, name: str) -> DataFrame:
+    """Read a stored silver table in its cleaned column order (a partitioned
+    Parquet table returns its partition column last)."""
+    return read_table(spark, name, silver_columns(spark, name.split(".")[-1]))
 
 
 def silver_job(spark: SparkSession, source_dir: str, table: str) -> DataFrame:
