@@ -48,8 +48,9 @@ def annotate_table(spark: SparkSession, name: str, comment: str | None = None,
 def write_table(df: DataFrame, name: str, mode: str = "overwrite",
                 partition_by: Iterable[str] = (), format: str = "parquet",
                 comment: str | None = None,
-                properties: Mapping[str, str] | None = None) -> str:
-    """Store a DataFrame as a managed table.
+                properties: Mapping[str, str] | None = None,
+                path: str | None = None) -> str:
+    """Store a DataFrame as a table: managed, or at ``path`` when given.
 
     ``mode="overwrite"`` replaces the rows; ``mode="error"`` creates the table
     and fails, leaving it untouched, if it exists. For a partitioned write the
@@ -66,6 +67,10 @@ def write_table(df: DataFrame, name: str, mode: str = "overwrite",
     if partition_by:
         df = df.hint("rebalance", *partition_by)
     writer = df.write.format(format).mode("errorifexists" if mode == "error" else mode)
+    if path:
+        # A table at a fixed path can be replaced by any later job, even one
+        # whose session has never seen the table.
+        writer = writer.option("path", path)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.saveAsTable(name)
