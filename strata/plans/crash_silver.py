@@ -119,12 +119,22 @@ SILVER_TABLES: dict[str, tuple[str, Callable[[DataFrame], DataFrame], str]] = {
 }
 
 
-def write_silver(spark: SparkSession, table: str, source: DataFrame, namespace: str | None) -> str:
+# The cleaned crash table is also bucketed on the crash reference number:
+# copies of a crash land in the same bucket, so analyses of the stored table
+# count each crash once without shuffling it. Size the bucket count to the
+# table (about 256 MB to 1 GB per bucket across all years).
+CRASH_BUCKETS = 16
+BUCKETED = {"roadcrash_silver": "crash_ref_number"}
+
+
+def write_silver(spark: SparkSession, table: str, source: DataFrame, namespace: str | None,
+                 crash_buckets: int = CRASH_BUCKETS) -> str:
     """Clean ``source`` (a bronze table or the feed) and store it as a silver table."""
     _, transform, comment = SILVER_TABLES[table]
     name = qualified(namespace, table)
+    bucket_by = (crash_buckets, [BUCKETED[table]]) if table in BUCKETED else None
     write_table(transform(source), name, partition_by=[PARTITION_COLUMN],
-                comment=comment, properties=SILVER_PROPERTIES)
+                comment=comment, properties=SILVER_PROPERTIES, bucket_by=bucket_by)
     return name
 
 

@@ -49,7 +49,8 @@ def write_table(df: DataFrame, name: str, mode: str = "overwrite",
                 partition_by: Iterable[str] = (), format: str = "parquet",
                 comment: str | None = None,
                 properties: Mapping[str, str] | None = None,
-                path: str | None = None) -> str:
+                path: str | None = None,
+                bucket_by: tuple[int, Iterable[str]] | None = None) -> str:
     """Store a DataFrame as a table: managed, or at ``path`` when given.
 
     ``mode="overwrite"`` replaces the rows; ``mode="error"`` creates the table
@@ -57,6 +58,10 @@ def write_table(df: DataFrame, name: str, mode: str = "overwrite",
     rows are first rebalanced on the partition columns: adaptive execution
     splits a large partition value over several tasks, so no value lands in
     one task and no task writes one small file per value.
+
+    ``bucket_by=(n, columns)`` also hashes rows into ``n`` buckets on
+    ``columns``: later reads of the table are already partitioned on them, so
+    grouping or de-duplicating on those columns needs no shuffle.
     """
     partition_by = list(partition_by)
     if mode not in ("overwrite", "error", "append"):
@@ -64,9 +69,16 @@ def write_table(df: DataFrame, name: str, mode: str = "overwrite",
     spark = df.sparkSession
     if mode == "error" and spark.catalog.tableExists(name):
         raise FileExistsError(f"table {name} already exists")
-    if partition_by:
+    if bucket_by:
+        # One task per bucket, so each partition directory gets one file per
+        # bucket rather than one per task and bucket.
+        buckets, bucket_columns = bucket_by[0], list(bucket_by[1])
+        df = df.repartition(buckets, *bucket_columns)
+    elif partition_by:
         df = df.hint("rebalance", *partition_by)
     writer = df.write.format(format).mode("errorifexists" if mode == "error" else mode)
+    if bucket_by:
+        writer = writer.bucketBy(buckets, *bucket_columns)
     if path:
         # A table at a fixed path can be replaced by any later job, even one
         # whose session has never seen the table.

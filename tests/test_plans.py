@@ -43,3 +43,21 @@ def test_band_breakdown_scans_casualties_once(spark, source_dir):
 def test_scan_reads_only_needed_columns(spark, source_dir):
     plan = physical(cl.crash_duplicate_check(spark, source_dir))
     assert "ReadSchema: struct<crash_ref_number:bigint>" in plan
+
+
+def test_bucketed_crash_table_counts_crashes_with_one_shuffle(spark, source_dir, tmp_path):
+    from strata.plans.crash_analytics import CASUALTY_CLASS_SUMS, crash_totals, crashes
+    from strata.plans.crash_silver import read_silver, write_silver
+    from strata.sources.tables import ensure_namespace
+
+    namespace = ensure_namespace(spark, "b_" + "".join(c for c in tmp_path.name if c.isalnum()),
+                                 f"file://{tmp_path}/ns")
+    name = write_silver(spark, "roadcrash_silver", feeds.read_feed(spark, source_dir, feeds.CRASH_LOCATIONS),
+                        namespace)
+    keys = ["crash_year", "loc_police_region", "crash_severity"]
+    measures = {"crashes": crashes(), **CASUALTY_CLASS_SUMS}
+    from_table = crash_totals(read_silver(spark, name), keys, measures)
+    from_feed = crash_totals(feeds.read_feed(spark, source_dir, feeds.CRASH_LOCATIONS), keys, measures)
+    assert physical(from_table).count("Exchange hashpartitioning") == 1
+    assert physical(from_feed).count("Exchange hashpartitioning") == 2
+    assert sorted(map(tuple, from_table.collect()), key=repr) == sorted(map(tuple, from_feed.collect()), key=repr)
