@@ -72,6 +72,11 @@ def _locations(spark: SparkSession, source_dir: str) -> DataFrame:
     return feeds.read_feed(spark, source_dir, feeds.CRASH_LOCATIONS)
 
 
+# Each analysis is a transform of a crash-location frame (the feed, or the
+# stored roadcrash_silver table, whose buckets on the reference number let the
+# de-duplication run without a shuffle) and a job reading the stored feed.
+
+
 CASUALTY_CLASS_SUMS = {
     "fatalities": "count_casualty_fatality",
     "hospitalised": "count_casualty_hospitalised",
@@ -81,13 +86,18 @@ CASUALTY_CLASS_SUMS = {
 }
 
 
-def crashes_by_year_region_severity(spark: SparkSession, source_dir: str) -> DataFrame:
+def by_year_region_severity(locations: DataFrame) -> DataFrame:
     """Crashes and casualties by class per year, police region and severity."""
-    return crash_totals(_locations(spark, source_dir),
+    return crash_totals(locations,
                         ["crash_year", "loc_police_region", "crash_severity"],
                         {"crashes": crashes(), **CASUALTY_CLASS_SUMS})
 
 
+def crashes_by_year_region_severity(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Crashes and casualties by class per year, police region and severity."""
+    return by_year_region_severity(_locations(spark, source_dir))
+
+
 def month_number(month: Column | str) -> Column:
     """1 for 'January' through 12 for 'December'; NULL for any other text."""
     col = F.col(month) if isinstance(month, str) else month
@@ -97,9 +107,9 @@ def month_number(month: Column | str) -> Column:
     return expr
 
 
-def crash_monthly_trend(spark: SparkSession, source_dir: str) -> DataFrame:
+def monthly_trend(locations: DataFrame) -> DataFrame:
     """Crashes, fatal crashes, deaths and casualties per year and calendar month."""
-    totals = crash_totals(_locations(spark, source_dir), ["crash_year", "crash_month"],
+    totals = crash_totals(locations, ["crash_year", "crash_month"],
                           {"crashes": crashes(), "fatal_crashes": fatal_crashes(),
                            "fatalities": "count_casualty_fatality", "casualties": "count_casualty_total"})
     return (totals.select("crash_year", "crash_month", month_number("crash_month").alias("month_number"),
@@ -107,38 +117,63 @@ def crash_monthly_trend(spark: SparkSession, source_dir: str) -> DataFrame:
             .orderBy("crash_year", "month_number"))
 
 
-def crash_hour_weekday_profile(spark: SparkSession, source_dir: str) -> DataFrame:
+def crash_monthly_trend(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Crashes, fatal crashes, deaths and casualties per year and calendar month."""
+    return monthly_trend(_locations(spark, source_dir))
+
+
+def hour_weekday_profile(locations: DataFrame) -> DataFrame:
     """Crashes, fatal crashes and casualties per day of week and hour, over all years."""
-    return crash_totals(_locations(spark, source_dir), ["crash_day_of_week", "crash_hour"],
+    return crash_totals(locations, ["crash_day_of_week", "crash_hour"],
                         {"crashes": crashes(), "fatal_crashes": fatal_crashes(),
                          "casualties": "count_casualty_total"})
 
 
-def crash_conditions_by_severity(spark: SparkSession, source_dir: str) -> DataFrame:
+def crash_hour_weekday_profile(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Crashes, fatal crashes and casualties per day of week and hour, over all years."""
+    return hour_weekday_profile(_locations(spark, source_dir))
+
+
+def conditions_by_severity(locations: DataFrame) -> DataFrame:
     """Crashes and casualties per lighting, surface and weather condition and severity."""
-    return crash_totals(_locations(spark, source_dir),
+    return crash_totals(locations,
                         ["crash_lighting_condition", "crash_road_surface_condition",
                          "crash_atmospheric_condition", "crash_severity"],
                         {"crashes": crashes(), "fatalities": "count_casualty_fatality",
                          "casualties": "count_casualty_total"})
 
 
-def speed_zone_severity(spark: SparkSession, source_dir: str) -> DataFrame:
+def crash_conditions_by_severity(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Crashes and casualties per lighting, surface and weather condition and severity."""
+    return conditions_by_severity(_locations(spark, source_dir))
+
+
+def speed_zone_totals(locations: DataFrame) -> DataFrame:
     """Crashes, deaths and casualties per posted speed limit (text as given) and severity."""
-    return crash_totals(_locations(spark, source_dir), ["crash_speed_limit", "crash_severity"],
+    return crash_totals(locations, ["crash_speed_limit", "crash_severity"],
                         {"crashes": crashes(), "fatalities": "count_casualty_fatality",
                          "casualties": "count_casualty_total"})
 
 
-def street_crash_totals(spark: SparkSession, source_dir: str) -> DataFrame:
+def speed_zone_severity(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Crashes, deaths and casualties per posted speed limit (text as given) and severity."""
+    return speed_zone_totals(_locations(spark, source_dir))
+
+
+def street_totals(locations: DataFrame) -> DataFrame:
     """Crashes, deaths and casualties per street, with first and last crash year."""
-    return crash_totals(_locations(spark, source_dir), ["crash_street"],
+    return crash_totals(locations, ["crash_street"],
                         {"crashes": crashes(), "fatalities": "count_casualty_fatality",
                          "casualties": "count_casualty_total",
                          "first_year": F.min("crash_year"), "last_year": F.max("crash_year")},
                         needs=["crash_year"])
 
 
+def street_crash_totals(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Crashes, deaths and casualties per street, with first and last crash year."""
+    return street_totals(_locations(spark, source_dir))
+
+
 UNIT_SUMS = {
     "units_car": "count_unit_car", "units_motorcycle_moped": "count_unit_motorcycle_moped",
     "units_truck": "count_unit_truck", "units_bus": "count_unit_bus",
@@ -147,50 +182,80 @@ UNIT_SUMS = {
 }
 
 
-def unit_involvement_by_region(spark: SparkSession, source_dir: str) -> DataFrame:
+def unit_totals_by_region(locations: DataFrame) -> DataFrame:
     """Crashes and units involved by type per year and police region."""
-    return crash_totals(_locations(spark, source_dir), ["crash_year", "loc_police_region"],
+    return crash_totals(locations, ["crash_year", "loc_police_region"],
                         {"crashes": crashes(), **UNIT_SUMS})
 
 
-def postcode_crash_totals(spark: SparkSession, source_dir: str) -> DataFrame:
+def unit_involvement_by_region(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Crashes and units involved by type per year and police region."""
+    return unit_totals_by_region(_locations(spark, source_dir))
+
+
+def postcode_totals(locations: DataFrame) -> DataFrame:
     """Crashes, deaths and casualties per post code, kept as text."""
-    return crash_totals(_locations(spark, source_dir), ["loc_post_code"],
+    return crash_totals(locations, ["loc_post_code"],
                         {"crashes": crashes(), "fatalities": "count_casualty_fatality",
                          "casualties": "count_casualty_total"})
 
 
-def electorate_crash_totals(spark: SparkSession, source_dir: str) -> DataFrame:
+def postcode_crash_totals(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Crashes, deaths and casualties per post code, kept as text."""
+    return postcode_totals(_locations(spark, source_dir))
+
+
+def electorate_totals(locations: DataFrame) -> DataFrame:
     """Crashes, fatal crashes and deaths per state electorate and year."""
-    return crash_totals(_locations(spark, source_dir), ["loc_state_electorate", "crash_year"],
+    return crash_totals(locations, ["loc_state_electorate", "crash_year"],
                         {"crashes": crashes(), "fatal_crashes": fatal_crashes(),
                          "fatalities": "count_casualty_fatality"})
 
 
-def lga_suburb_breakdown(spark: SparkSession, source_dir: str) -> DataFrame:
+def electorate_crash_totals(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Crashes, fatal crashes and deaths per state electorate and year."""
+    return electorate_totals(_locations(spark, source_dir))
+
+
+def suburb_breakdown(locations: DataFrame) -> DataFrame:
     """Per local government area and year: suburbs, crashes per suburb, total."""
     one_per_crash = distinct_crashes(
-        _locations(spark, source_dir).where(F.col("loc_local_government_area").isNotNull()),
+        locations.where(F.col("loc_local_government_area").isNotNull()),
         ["loc_local_government_area", "crash_year", "loc_suburb"])
     return breakdown(one_per_crash, ["loc_local_government_area", "crash_year"], "loc_suburb", None,
                      "suburbs", "suburb_crashes", "total_crashes")
 
 
-def dca_group_breakdown(spark: SparkSession, source_dir: str) -> DataFrame:
+def lga_suburb_breakdown(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per local government area and year: suburbs, crashes per suburb, total."""
+    return suburb_breakdown(_locations(spark, source_dir))
+
+
+def dca_breakdown(locations: DataFrame) -> DataFrame:
     """Per police region and year: crash movement groups, crashes per group, total."""
-    one_per_crash = distinct_crashes(_locations(spark, source_dir),
+    one_per_crash = distinct_crashes(locations,
                                      ["loc_police_region", "crash_year", "crash_dca_group_description"])
     return breakdown(one_per_crash, ["loc_police_region", "crash_year"], "crash_dca_group_description",
                      None, "dca_groups", "dca_crashes", "total_crashes")
 
 
-def crash_duplicate_check(spark: SparkSession, source_dir: str) -> DataFrame:
+def dca_group_breakdown(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per police region and year: crash movement groups, crashes per group, total."""
+    return dca_breakdown(_locations(spark, source_dir))
+
+
+def duplicate_references(locations: DataFrame) -> DataFrame:
     """Crash reference numbers held by two or more rows, with their copy count."""
-    return (_locations(spark, source_dir).groupBy(REF)
+    return (locations.groupBy(REF)
             .agg(F.count(F.lit(1)).alias("copies"))
             .where(F.col("copies") >= 2))
 
 
+def crash_duplicate_check(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Crash reference numbers held by two or more rows, with their copy count."""
+    return duplicate_references(_locations(spark, source_dir))
+
+
 # Reference SQL (DuckDB, feeds registered as views under their names).
 _DISTINCT = "(SELECT DISTINCT ON (crash_ref_number) * FROM crash_locations)"
 
