@@ -130,7 +130,7 @@ def restraint_fatality_rate(spark: SparkSession, source_dir: str) -> DataFrame:
     return totals.withColumn("death_rate", rate)
 
 
-# Reference SQL (DuckDB, feeds registered as views under their names).
+# The same results stated in SQL (DuckDB, with each stored feed as a view under its name), for tests.
 RESTRAINT_FATALITY_RATE_SQL = """
 WITH t AS (SELECT casualty_road_user_type, casualty_restraint_helmet_use,
                   CAST(sum(casualty_count) AS BIGINT) AS casualties,

@@ -256,7 +256,7 @@ def crash_duplicate_check(spark: SparkSession, source_dir: str) -> DataFrame:
     return duplicate_references(_locations(spark, source_dir))
 
 
-# Reference SQL (DuckDB, feeds registered as views under their names).
+# The same results stated in SQL (DuckDB, with each stored feed as a view under its name), for tests.
 _DISTINCT = "(SELECT DISTINCT ON (crash_ref_number) * FROM crash_locations)"
 
 

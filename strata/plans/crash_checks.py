@@ -124,7 +124,7 @@ def gender_recode_profile(spark: SparkSession, source_dir: str) -> DataFrame:
                          "raw_gender", derived={"coded": code_gender}, sums={"casualties": "casualty_count"})
 
 
-# Reference SQL (DuckDB, feeds registered as views under their names).
+# The same results stated in SQL (DuckDB, with each stored feed as a view under its name), for tests.
 CRASH_COUNT_RECONCILIATION_SQL = """
 WITH s AS (
   SELECT crash_year, loc_police_region AS region, crash_severity, 'l' AS src, count(*) AS n

@@ -200,7 +200,7 @@ def gold_table_create_guard(spark: SparkSession, source_dir: str) -> DataFrame:
     return spark.createDataFrame(results, "table_name string, attempt int, outcome string, rows bigint")
 
 
-# Reference SQL (DuckDB, feeds registered as views under their names).
+# The same results stated in SQL (DuckDB, with each stored feed as a view under its name), for tests.
 _BAND = "replace(regexp_replace(casualty_agegroup, '[a-z]', '', 'g'), '  ', '-')"
 
 FATALITY_AGEGROUP_GOLD_SQL = f"""

@@ -111,7 +111,7 @@ def factor_severity_casualties(spark: SparkSession, source_dir: str) -> DataFram
     return severity_report(feeds.read_feed(spark, source_dir, feeds.CRASH_FACTORS), FACTOR_SEVERITY_COUNTS)
 
 
-# Reference SQL (DuckDB, feeds registered as views under their names).
+# The same results stated in SQL (DuckDB, with each stored feed as a view under its name), for tests.
 
 
 REPORT_FATALITIES_BY_AGE_SQL = f"""

@@ -206,7 +206,7 @@ def silver_partition_counts(spark: SparkSession, source_dir: str) -> DataFrame:
     return out
 
 
-# Reference SQL (DuckDB, feeds registered as views under their names).
+# The same results stated in SQL (DuckDB, with each stored feed as a view under its name), for tests.
 _BAND_SQL = "replace(regexp_replace({c}, '[a-z]', '', 'g'), '  ', '-')"
 _YN_SQL = "CASE WHEN {c} = 'Yes' THEN 'Y' WHEN {c} = 'No' THEN 'N' END"
 

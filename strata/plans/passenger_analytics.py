@@ -127,7 +127,7 @@ def pax_resend_overlap(spark: SparkSession, source_dir: str) -> DataFrame:
                     F.coalesce("original_rows", F.lit(0)).alias("original_rows"), "matched_rows"))
 
 
-# Reference SQL (DuckDB, feeds registered as views under their names).
+# The same results stated in SQL (DuckDB, with each stored feed as a view under its name), for tests.
 PAX_DELIVERY_LAG_SQL = """
 SELECT CAST(year(timezone('UTC', delivered_at)) * 12 + month(timezone('UTC', delivered_at)) - (year * 12 + month)
             AS INTEGER) AS lag_months,
