@@ -280,7 +280,7 @@ SELECT crash_year, crash_month,
        CAST(list_position(['January','February','March','April','May','June','July','August',
                            'September','October','November','December'], crash_month) AS INTEGER) AS month_number,
        {_N}, {_FATAL_N}, {_DEATHS}, {_CASUALTIES}
-FROM {_DISTINCT} c GROUP BY ALL ORDER BY crash_year, month_number"""
+FROM {_DISTINCT} c GROUP BY ALL ORDER BY crash_year NULLS FIRST, month_number NULLS FIRST"""
 
 CRASH_HOUR_WEEKDAY_PROFILE_SQL = _totals_sql("crash_day_of_week, crash_hour", f"{_N}, {_FATAL_N}, {_CASUALTIES}")
 
