@@ -130,6 +130,18 @@ def restraint_fatality_rate(spark: SparkSession, source_dir: str) -> DataFrame:
     return totals.withColumn("death_rate", rate)
 
 
+def casualty_age_rates(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per crash year and normalised age band: casualties of every class,
+    deaths, and deaths per casualty (NULL when the band has no casualties)."""
+    casualties = feeds.read_feed(spark, source_dir, feeds.CRASH_CASUALTIES)
+    deaths = F.coalesce(F.sum(F.when(F.col("casualty_severity") == FATALITY, F.col("casualty_count"))),
+                        F.lit(0)).cast("bigint")
+    totals = sum_by(casualties, ["crash_year", normalize_band("casualty_agegroup").alias("casualty_group")],
+                    {"casualties": "casualty_count", "deaths": deaths})
+    rate = F.when(F.col("casualties") != 0, F.col("deaths").cast("double") / F.col("casualties"))
+    return totals.withColumn("death_rate", rate)
+
+
 # The same results stated in SQL (DuckDB, with each stored feed as a view under its name), for tests.
 RESTRAINT_FATALITY_RATE_SQL = """
 WITH t AS (SELECT casualty_road_user_type, casualty_restraint_helmet_use,
@@ -198,3 +210,9 @@ SELECT crash_year,
        CAST(sum(count_minor_injury) AS BIGINT) AS minor_injuries,
        CAST(sum(count_all_casualties) AS BIGINT) AS casualties
 FROM crash_factors GROUP BY ALL"""
+
+CASUALTY_AGE_RATES_SQL = f"""
+WITH t AS (SELECT crash_year, {_BAND} AS casualty_group, CAST(sum(casualty_count) AS BIGINT) AS casualties,
+                  CAST(coalesce(sum(casualty_count) FILTER (WHERE casualty_severity = 'Fatality'), 0) AS BIGINT) AS deaths
+           FROM crash_casualties GROUP BY ALL)
+SELECT *, CASE WHEN casualties <> 0 THEN CAST(deaths AS DOUBLE) / casualties END AS death_rate FROM t"""

@@ -256,6 +256,28 @@ def crash_duplicate_check(spark: SparkSession, source_dir: str) -> DataFrame:
     return duplicate_references(_locations(spark, source_dir))
 
 
+def region_canonical_totals(locations: DataFrame) -> DataFrame:
+    """Crashes and deaths per year and police region with spelling variants
+    folded: the region is lower-cased and trailing spaces are removed. Each
+    row lists the raw spellings folded into it (the NULL region is one row
+    with no spellings).
+
+    Crashes are counted once; the spellings are collected after a map-side
+    partial aggregation, one entry per distinct spelling.
+    """
+    one_per_crash = distinct_crashes(locations, ["crash_year", "loc_police_region", "count_casualty_fatality"])
+    region = F.rtrim(F.lower(F.col("loc_police_region")))
+    return (one_per_crash.groupBy("crash_year", region.alias("region"))
+            .agg(F.sort_array(F.collect_set("loc_police_region")).alias("spellings"),
+                 F.count(F.lit(1)).alias("crashes"),
+                 F.sum("count_casualty_fatality").cast("bigint").alias("fatalities")))
+
+
+def region_canonical_crash_totals(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Crashes and deaths per year and police region with case and trailing-space variants folded."""
+    return region_canonical_totals(_locations(spark, source_dir))
+
+
 # The same results stated in SQL (DuckDB, with each stored feed as a view under its name), for tests.
 _DISTINCT = "(SELECT DISTINCT ON (crash_ref_number) * FROM crash_locations)"
 
@@ -321,3 +343,10 @@ DCA_GROUP_BREAKDOWN_SQL = _breakdown_sql(
 CRASH_DUPLICATE_CHECK_SQL = """
 SELECT crash_ref_number, CAST(count(*) AS BIGINT) AS copies
 FROM crash_locations GROUP BY ALL HAVING count(*) >= 2"""
+
+REGION_CANONICAL_CRASH_TOTALS_SQL = f"""
+SELECT crash_year, rtrim(lower(loc_police_region), ' ') AS region,
+       coalesce(list_sort(list(DISTINCT loc_police_region) FILTER (WHERE loc_police_region IS NOT NULL)),
+                CAST([] AS VARCHAR[])) AS spellings,
+       CAST(count(*) AS BIGINT) AS crashes, CAST(sum(count_casualty_fatality) AS BIGINT) AS fatalities
+FROM {_DISTINCT} c GROUP BY ALL"""
