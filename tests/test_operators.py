@@ -38,3 +38,11 @@ def test_expectation_counts_null_as_failure(spark):
     dropped = Observation("valid_date_drop")
     rows = expect(df, "valid_date", F.col("month") < 4, DROP, observation=dropped).collect()
     assert sorted(r[0] for r in rows) == [0, 3] and dropped.get["failures"] == 2
+
+
+def test_overall_passengers_are_not_derived(spark):
+    from strata.streaming.passengers import monthly_passengers
+    silver = spark.createDataFrame([(2020, 1, 10, 5, 16), (2020, 2, None, None, None)],
+                                   "year int, month int, dom_pax_total bigint, int_pax_total bigint, pax_total bigint")
+    rows = {(r["year"], r["month"]): tuple(r)[2:] for r in monthly_passengers(silver).collect()}
+    assert rows == {(2020, 1): (10, 5, 16), (2020, 2): (None, None, None)}
