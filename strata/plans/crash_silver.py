@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.functions.cleaning import code_gender, code_yes_no, normalize_band, recode_flags
-from strata.session import fresh_area
+from strata.session import bucket_count_for, estimated_bytes, fresh_area
 from strata.sources import feeds
 from strata.sources.tables import ensure_namespace, qualified, read_table, write_table
 
@@ -121,18 +121,20 @@ SILVER_TABLES: dict[str, tuple[str, Callable[[DataFrame], DataFrame], str]] = {
 
 # The cleaned crash table is also bucketed on the crash reference number:
 # copies of a crash land in the same bucket, so analyses of the stored table
-# count each crash once without shuffling it. Size the bucket count to the
-# table (about 256 MB to 1 GB per bucket across all years).
-CRASH_BUCKETS = 16
+# count each crash once without shuffling it. The bucket count follows the
+# input's estimated size (about 1 GB per bucket, from 16 up to 8192).
 BUCKETED = {"roadcrash_silver": "crash_ref_number"}
 
 
 def write_silver(spark: SparkSession, table: str, source: DataFrame, namespace: str | None,
-                 crash_buckets: int = CRASH_BUCKETS) -> str:
+                 crash_buckets: int | None = None) -> str:
     """Clean ``source`` (a bronze table or the feed) and store it as a silver table."""
     _, transform, comment = SILVER_TABLES[table]
     name = qualified(namespace, table)
-    bucket_by = (crash_buckets, [BUCKETED[table]]) if table in BUCKETED else None
+    bucket_by = None
+    if table in BUCKETED:
+        buckets = crash_buckets or bucket_count_for(estimated_bytes(transform(source)))
+        bucket_by = (buckets, [BUCKETED[table]])
     write_table(transform(source), name, partition_by=[PARTITION_COLUMN],
                 comment=comment, properties=SILVER_PROPERTIES, bucket_by=bucket_by)
     return name

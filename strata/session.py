@@ -20,6 +20,9 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
+    # A refresh sums its micro-batches' counts from the query's progress
+    # reports; keep enough of them for a long backlog split into many batches.
+    "spark.sql.streaming.numRecentProgressUpdates": "10000",
 }
 
 
@@ -74,3 +77,15 @@ def shuffle_partitions_for(input_bytes: int, target_bytes: int = 256 * 1024 ** 2
     splits a shuffle into more partitions than this count.
     """
     return max(minimum, -(-input_bytes // target_bytes))
+
+
+def estimated_bytes(df) -> int:
+    """Catalyst's size estimate of a frame (file sizes scaled to the columns read)."""
+    return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
+def bucket_count_for(input_bytes: int, target_bytes: int = 1024 ** 3,
+                     minimum: int = 16, maximum: int = 8192) -> int:
+    """A power-of-two bucket count giving about ``target_bytes`` per bucket."""
+    wanted = max(minimum, min(maximum, -(-input_bytes // target_bytes)))
+    return 1 << (wanted - 1).bit_length()
