@@ -37,3 +37,12 @@ def test_year_filter_prunes_silver_partitions(spark, namespace, source_dir):
                         feeds.read_feed(spark, source_dir, feeds.CRASH_FACTORS), namespace)
     plan = spark.table(name).where("crash_year IN (2020, 2021, 2022)")._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters: [isnotnull(crash_year" in plan or "PartitionFilters: [crash_year" in plan
+
+
+def test_gold_create_guard_refuses_second_create(spark, source_dir):
+    from strata.plans.crash_gold import gold_table_create_guard
+    rows = {(r["table_name"], r["attempt"]): (r["outcome"], r["rows"])
+            for r in gold_table_create_guard(spark, source_dir).collect()}
+    for table in ("fatality_agegroup_gold", "crash_vehiclestype_gold"):
+        assert rows[(table, 1)][0] == "created" and rows[(table, 2)][0] == "refused"
+        assert rows[(table, 1)][1] == rows[(table, 2)][1] > 0
