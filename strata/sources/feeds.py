@@ -101,11 +101,3 @@ def read_feed(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     """Read one stored feed. Column pruning and filters reach the Parquet scan."""
     return spark.read.parquet(feed_path(source_dir, name))
 
-
-def column_named(df: DataFrame, name: str) -> str:
-    """The frame's own spelling of a column, matched without regard to case."""
-    wanted = name.lower()
-    for column in df.columns:
-        if column.lower() == wanted:
-            return column
-    raise KeyError(f"no column {name!r} in {df.columns}")

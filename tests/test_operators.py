@@ -46,3 +46,10 @@ def test_overall_passengers_are_not_derived(spark):
                                    "year int, month int, dom_pax_total bigint, int_pax_total bigint, pax_total bigint")
     rows = {(r["year"], r["month"]): tuple(r)[2:] for r in monthly_passengers(silver).collect()}
     assert rows == {(2020, 1): (10, 5, 16), (2020, 2): (None, None, None)}
+
+
+def test_partition_and_bucket_sizing():
+    from strata.session import bucket_count_for, shuffle_partitions_for
+    assert shuffle_partitions_for(0) == 200
+    assert shuffle_partitions_for(100 * 1024 ** 4) == 409600
+    assert [bucket_count_for(b) for b in (0, 100 * 1024 ** 3, 100 * 1024 ** 4)] == [16, 128, 8192]
