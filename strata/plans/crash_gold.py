@@ -191,9 +191,7 @@ def gold_table_create_guard(spark: SparkSession, source_dir: str) -> DataFrame:
             try:
                 write_gold(table, df, namespace, mode="error")
                 outcome = "created"
-            except Exception as exc:  # the catalog reports an existing table
-                if "already exists" not in str(exc) and "ALREADY_EXISTS" not in str(exc):
-                    raise
+            except FileExistsError:
                 outcome = "refused"
             rows = spark.table(qualified(namespace, table)).count()
             results.append((table, attempt, outcome, rows))

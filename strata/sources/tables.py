@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Mapping
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -85,7 +86,12 @@ def write_table(df: DataFrame, name: str, mode: str = "overwrite",
         writer = writer.option("path", path)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
-    writer.saveAsTable(name)
+    try:
+        writer.saveAsTable(name)
+    except AnalysisException as exc:
+        if mode == "error" and exc.getCondition() == "TABLE_OR_VIEW_ALREADY_EXISTS":
+            raise FileExistsError(f"table {name} already exists") from exc
+        raise
     # An overwrite drops comments and properties, so attach them every time.
     annotate_table(spark, name, comment, properties)
     return name
