@@ -26,6 +26,7 @@ from strata.sources import feeds
 
 REF = "crash_ref_number"
 FATAL = "Fatal"
+HOSPITALISATION = "Hospitalisation"
 
 # English month names in calendar order; their position is the month number.
 MONTH_NAMES = ["January", "February", "March", "April", "May", "June", "July",
@@ -278,6 +279,23 @@ def region_canonical_crash_totals(spark: SparkSession, source_dir: str) -> DataF
     return region_canonical_totals(_locations(spark, source_dir))
 
 
+def severity_shares(locations: DataFrame) -> DataFrame:
+    """Per year and police region (text exact): crashes, fatal and
+    hospitalisation crashes, and the shares of fatal and of serious (fatal or
+    hospitalisation) crashes among all crashes."""
+    totals = crash_totals(locations, ["crash_year", "loc_police_region"],
+                          {"crashes": crashes(), "fatal_crashes": fatal_crashes(),
+                           "hospitalisation_crashes": F.count_if(F.col("crash_severity") == HOSPITALISATION)})
+    return totals.select(
+        "*", (F.col("fatal_crashes") / F.col("crashes")).alias("fatal_share"),
+        ((F.col("fatal_crashes") + F.col("hospitalisation_crashes")) / F.col("crashes")).alias("serious_share"))
+
+
+def crash_severity_trend_by_region(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Shares of fatal and serious crashes per year and police region, each crash counted once."""
+    return severity_shares(_locations(spark, source_dir))
+
+
 # The same results stated in SQL (DuckDB, with each stored feed as a view under its name), for tests.
 _DISTINCT = "(SELECT DISTINCT ON (crash_ref_number) * FROM crash_locations)"
 
@@ -350,3 +368,11 @@ SELECT crash_year, rtrim(lower(loc_police_region), ' ') AS region,
                 CAST([] AS VARCHAR[])) AS spellings,
        CAST(count(*) AS BIGINT) AS crashes, CAST(sum(count_casualty_fatality) AS BIGINT) AS fatalities
 FROM {_DISTINCT} c GROUP BY ALL"""
+
+CRASH_SEVERITY_TREND_BY_REGION_SQL = f"""
+WITH t AS (SELECT crash_year, loc_police_region, {_N}, {_FATAL_N},
+                  CAST(count(*) FILTER (WHERE crash_severity = 'Hospitalisation') AS BIGINT) AS hospitalisation_crashes
+           FROM {_DISTINCT} c GROUP BY ALL)
+SELECT *, CAST(fatal_crashes AS DOUBLE) / crashes AS fatal_share,
+       CAST(fatal_crashes + hospitalisation_crashes AS DOUBLE) / crashes AS serious_share
+FROM t"""
