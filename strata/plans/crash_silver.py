@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.functions.cleaning import code_gender, code_yes_no, normalize_band, recode_flags
-from strata.session import bucket_count_for, estimated_bytes, fresh_area
+from strata.session import bucket_count_for, estimated_bytes, fresh_area, run_parallel
 from strata.sources import feeds
 from strata.sources.tables import ensure_namespace, qualified, read_table, write_table
 
@@ -196,9 +196,11 @@ def silver_partition_counts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Rows per year partition of the six stored silver tables, read back from storage."""
     namespace, location = fresh_area(spark, "silver")
     ensure_namespace(spark, namespace, location)
+    names = run_parallel([lambda t=table, f=feed: write_silver(spark, t, feeds.read_feed(spark, source_dir, f),
+                                                               namespace)
+                          for table, (feed, _, _) in SILVER_TABLES.items()], 3)
     parts = []
-    for table, (feed, _, _) in SILVER_TABLES.items():
-        name = write_silver(spark, table, feeds.read_feed(spark, source_dir, feed), namespace)
+    for table, name in zip(SILVER_TABLES, names):
         parts.append(spark.table(name).groupBy(PARTITION_COLUMN)
                      .agg(F.count(F.lit(1)).alias("rows"))
                      .select(F.lit(table).alias("table_name"), PARTITION_COLUMN, "rows"))

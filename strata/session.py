@@ -9,6 +9,9 @@ temporary folder.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable, Sequence
+from concurrent.futures import ThreadPoolExecutor
+from typing import TypeVar
 
 from pyspark.sql import SparkSession
 
@@ -89,3 +92,18 @@ def bucket_count_for(input_bytes: int, target_bytes: int = 1024 ** 3,
     """A power-of-two bucket count giving about ``target_bytes`` per bucket."""
     wanted = max(minimum, min(maximum, -(-input_bytes // target_bytes)))
     return 1 << (wanted - 1).bit_length()
+
+
+Result = TypeVar("Result")
+
+
+def run_parallel(tasks: Sequence[Callable[[], Result]], parallel: int) -> list[Result]:
+    """Run independent actions (such as table writes) from a few threads.
+
+    Spark schedules jobs submitted from several threads side by side, so small
+    tables do not leave the cluster idle. Results come back in task order.
+    """
+    if parallel <= 1:
+        return [task() for task in tasks]
+    with ThreadPoolExecutor(max_workers=parallel) as pool:
+        return list(pool.map(lambda task: task(), tasks))
