@@ -7,7 +7,7 @@ spacing variants stay apart. Sums skip NULLs and are NULL when every input is.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from strata.functions.cleaning import lower_label
@@ -127,6 +127,24 @@ def pax_resend_overlap(spark: SparkSession, source_dir: str) -> DataFrame:
                     F.coalesce("original_rows", F.lit(0)).alias("original_rows"), "matched_rows"))
 
 
+def pax_airport_share(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each airport's share of a month's overall passengers (airport names
+    merged across letter case): the airport's total, the month's total and
+    their ratio (NULL when the month's total is NULL or 0).
+
+    The airport totals are aggregated first, so the window adding the month's
+    total sees one row per airport of that month.
+    """
+    per_airport = sum_by(_passengers(spark, source_dir),
+                         [lower_label("airport").alias("airportname"), "year", "month"],
+                         {"total_passengers": "pax_total"})
+    month = Window.partitionBy("year", "month")
+    with_month = per_airport.withColumn("month_passengers", F.sum("total_passengers").over(month))
+    share = F.when(F.col("month_passengers") != 0,
+                   F.col("total_passengers").cast("double") / F.col("month_passengers"))
+    return with_month.withColumn("share", share)
+
+
 # The same results stated in SQL (DuckDB, with each stored feed as a view under its name), for tests.
 PAX_DELIVERY_LAG_SQL = """
 SELECT CAST(year(timezone('UTC', delivered_at)) * 12 + month(timezone('UTC', delivered_at)) - (year * 12 + month)
@@ -190,3 +208,10 @@ FROM per GROUP BY ALL"""
 AIRLINE_YEARLY_PASSENGERS_SQL = f"""
 SELECT airline, year, {_SUMS}, CAST(count(DISTINCT lower(airport)) AS BIGINT) AS airports
 FROM airport_passengers GROUP BY ALL"""
+
+PAX_AIRPORT_SHARE_SQL = """
+WITH a AS (SELECT lower(airport) AS airportname, year, month, CAST(sum(pax_total) AS BIGINT) AS total_passengers
+           FROM airport_passengers GROUP BY ALL),
+m AS (SELECT *, CAST(sum(total_passengers) OVER (PARTITION BY year, month) AS BIGINT) AS month_passengers FROM a)
+SELECT *, CASE WHEN month_passengers <> 0 THEN CAST(total_passengers AS DOUBLE) / month_passengers END AS share
+FROM m"""
