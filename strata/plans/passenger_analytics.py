@@ -145,6 +145,23 @@ def pax_airport_share(spark: SparkSession, source_dir: str) -> DataFrame:
     return with_month.withColumn("share", share)
 
 
+def airport_monthly_gaps(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Returns that never arrived: per airport (case merged) and year, the
+    months between its first and last reported month (1 to 12) with no row.
+
+    Only airports and years with at least one gap have a row. The set of
+    months per airport and year holds at most twelve values.
+    """
+    pax = _passengers(spark, source_dir).where(
+        F.col("airport").isNotNull() & F.col("year").isNotNull() & F.col("month").between(1, 12))
+    months = (pax.groupBy(lower_label("airport").alias("airportname"), "year")
+              .agg(F.collect_set("month").alias("_months"), F.min("month").alias("first_month"),
+                   F.max("month").alias("last_month")))
+    missing = F.array_sort(F.array_except(F.sequence("first_month", "last_month"), F.col("_months")))
+    return (months.select("airportname", "year", "first_month", "last_month", missing.alias("missing_months"))
+            .where(F.size("missing_months") > 0))
+
+
 # The same results stated in SQL (DuckDB, with each stored feed as a view under its name), for tests.
 PAX_DELIVERY_LAG_SQL = """
 SELECT CAST(year(timezone('UTC', delivered_at)) * 12 + month(timezone('UTC', delivered_at)) - (year * 12 + month)
@@ -215,3 +232,13 @@ WITH a AS (SELECT lower(airport) AS airportname, year, month, CAST(sum(pax_total
 m AS (SELECT *, CAST(sum(total_passengers) OVER (PARTITION BY year, month) AS BIGINT) AS month_passengers FROM a)
 SELECT *, CASE WHEN month_passengers <> 0 THEN CAST(total_passengers AS DOUBLE) / month_passengers END AS share
 FROM m"""
+
+AIRPORT_MONTHLY_GAPS_SQL = """
+WITH m AS (SELECT lower(airport) AS airportname, year, list(DISTINCT month) AS months,
+                  min(month) AS first_month, max(month) AS last_month
+           FROM airport_passengers
+           WHERE airport IS NOT NULL AND year IS NOT NULL AND month BETWEEN 1 AND 12 GROUP BY ALL),
+g AS (SELECT airportname, year, first_month, last_month,
+             CAST(list_sort(list_filter(range(first_month, last_month + 1), lambda x: NOT list_contains(months, x)))
+                  AS INTEGER[]) AS missing_months FROM m)
+SELECT * FROM g WHERE len(missing_months) > 0"""
