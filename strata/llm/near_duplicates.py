@@ -28,7 +28,7 @@ TREE_SIZE = 2048
 def shingle_fingerprints(texts: pa.Array, shingle: int) -> np.ndarray:
     """The 64-bit SimHash of each text over its lower-cased word shingles."""
     out = np.zeros(len(texts), np.uint64)
-    for first, data, offsets in text_slices(texts, 4 << 20):
+    for first, data, offsets in text_slices(texts, 1 << 20):
         starts, ends, words = word_bounds(data, offsets)
         if not len(starts):
             continue
@@ -52,7 +52,7 @@ def shingle_fingerprints(texts: pa.Array, shingle: int) -> np.ndarray:
 
         full = np.flatnonzero(shingles)
         bits = np.unpackbits(hashes.view(np.uint8).reshape(-1, 8), axis=1)
-        votes = np.add.reduceat(bits, begin[:-1][full], axis=0, dtype=np.int64)
+        votes = np.add.reduceat(bits, begin[:-1][full], axis=0, dtype=np.int32)
         majority = np.packbits(2 * votes > shingles[full, None], axis=1)
         out[first + full] = majority.view(np.uint64).ravel()
     return out

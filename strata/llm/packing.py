@@ -30,6 +30,9 @@ from strata.llm.wordbytes import text_slices
 SEQUENCE_TOKENS = 1024
 END_ID = 2
 
+# Texts encoded together: the more, the fewer distinct words are encoded again.
+ENCODED_BYTES = 6 << 20
+
 PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long, task int, place long"
 PLACED = "doc_id long, piece int, start long, length long, ids_crc32 long, sequence_id long, offset long"
 
@@ -89,7 +92,7 @@ def cut_documents(docs: DataFrame, folder: str, capacity: int, end_id: int, voca
         special = [token.content for token in tokenizer.get_added_tokens_decoder().values()]
         for batch in batches:
             numbers, texts, rows = batch.column(0).to_pylist(), batch.column(1), []
-            for first, data, offsets in text_slices(texts):
+            for first, data, offsets in text_slices(texts, ENCODED_BYTES):
                 ids, begin = encode_texts(data, offsets, subwords)
                 whole = data.tobytes()
                 marked = any(token.encode() in whole for token in special)

@@ -14,7 +14,7 @@ import pyarrow as pa
 
 # Texts are handled in slices of about this many bytes, so that memory depends on
 # the longest single text and not on how many rows arrive together.
-SLICE_BYTES = 8 << 20
+SLICE_BYTES = 2 << 20
 
 LOWER = np.arange(256, dtype=np.uint8)
 LOWER[65:91] += 32
