@@ -147,19 +147,33 @@ def pax_airport_share(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def airport_monthly_gaps(spark: SparkSession, source_dir: str) -> DataFrame:
     """Returns that never arrived: per airport (case merged) and year, the
-    months between its first and last reported month (1 to 12) with no row.
+    months between its first and last return of all years with no row.
 
-    Only airports and years with at least one gap have a row. The set of
-    months per airport and year holds at most twelve values.
+    Only airports and years with a missing month have a row; a year without any
+    return lists twelve. An airport's months are bounded by the years covered.
     """
     pax = _passengers(spark, source_dir).where(
         F.col("airport").isNotNull() & F.col("year").isNotNull() & F.col("month").between(1, 12))
-    months = (pax.groupBy(lower_label("airport").alias("airportname"), "year")
-              .agg(F.collect_set("month").alias("_months"), F.min("month").alias("first_month"),
-                   F.max("month").alias("last_month")))
-    missing = F.array_sort(F.array_except(F.sequence("first_month", "last_month"), F.col("_months")))
-    return (months.select("airportname", "year", "first_month", "last_month", missing.alias("missing_months"))
-            .where(F.size("missing_months") > 0))
+    at = F.col("year") * 12 + F.col("month") - 1
+    spans = (pax.groupBy(lower_label("airport").alias("airportname"))
+             .agg(F.collect_set(at).alias("have"), F.min(at).alias("first"), F.max(at).alias("last")))
+    missing = spans.select("airportname", F.explode(F.array_except(F.sequence("first", "last"), "have")).alias("at"))
+    return (missing.groupBy("airportname", F.floor(F.col("at") / 12).cast("int").alias("year"))
+            .agg(F.array_sort(F.collect_list(F.col("at") % 12 + 1)).alias("missing_months")))
+
+
+def airline_route_mix(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Domestic and international shares of each airline's passengers per year.
+
+    Only rows with both a domestic and an overall total count; a missing international
+    total is then 0. Transit passengers are in neither share.
+    """
+    counts = F.col("dom_pax_total").isNotNull() & F.col("pax_total").isNotNull()
+    sums = {"domestic": "dom_pax_total", "international": "int_pax_total", "total_passengers": "pax_total"}
+    totals = _passengers(spark, source_dir).groupBy("airline", "year").agg(
+        *(F.coalesce(F.sum(F.when(counts, F.col(column))), F.lit(0)).alias(name) for name, column in sums.items()))
+    share = lambda part: F.try_divide(F.col(part).cast("double"), F.col("total_passengers")).alias(f"{part}_share")
+    return totals.select("*", share("domestic"), share("international"))
 
 
 # The same results stated in SQL (DuckDB, with each stored feed as a view under its name), for tests.
@@ -234,11 +248,20 @@ SELECT *, CASE WHEN month_passengers <> 0 THEN CAST(total_passengers AS DOUBLE)
 FROM m"""
 
 AIRPORT_MONTHLY_GAPS_SQL = """
-WITH m AS (SELECT lower(airport) AS airportname, year, list(DISTINCT month) AS months,
-                  min(month) AS first_month, max(month) AS last_month
+WITH s AS (SELECT lower(airport) AS airportname, list(DISTINCT year * 12 + month - 1) AS have,
+                  min(year * 12 + month - 1) AS first, max(year * 12 + month - 1) AS last
            FROM airport_passengers
            WHERE airport IS NOT NULL AND year IS NOT NULL AND month BETWEEN 1 AND 12 GROUP BY ALL),
-g AS (SELECT airportname, year, first_month, last_month,
-             CAST(list_sort(list_filter(range(first_month, last_month + 1), lambda x: NOT list_contains(months, x)))
-                  AS INTEGER[]) AS missing_months FROM m)
-SELECT * FROM g WHERE len(missing_months) > 0"""
+g AS (SELECT airportname, unnest(list_filter(range(first, last + 1), lambda x: NOT list_contains(have, x))) AS slot FROM s)
+SELECT airportname, CAST(slot // 12 AS INTEGER) AS year, list(CAST(slot % 12 + 1 AS INTEGER) ORDER BY slot) AS missing_months
+FROM g GROUP BY ALL"""
+
+AIRLINE_ROUTE_MIX_SQL = """
+WITH c AS (SELECT *, dom_pax_total IS NOT NULL AND pax_total IS NOT NULL AS counts FROM airport_passengers),
+s AS (SELECT airline, year, CAST(coalesce(sum(dom_pax_total) FILTER (WHERE counts), 0) AS BIGINT) AS domestic,
+             CAST(coalesce(sum(int_pax_total) FILTER (WHERE counts), 0) AS BIGINT) AS international,
+             CAST(coalesce(sum(pax_total) FILTER (WHERE counts), 0) AS BIGINT) AS total_passengers
+      FROM c GROUP BY ALL)
+SELECT *, CASE WHEN total_passengers <> 0 THEN CAST(domestic AS DOUBLE) / total_passengers END AS domestic_share,
+       CASE WHEN total_passengers <> 0 THEN CAST(international AS DOUBLE) / total_passengers END AS international_share
+FROM s"""

@@ -88,10 +88,14 @@ def estimated_bytes(df) -> int:
 
 
 def bucket_count_for(input_bytes: int, target_bytes: int = 1024 ** 3,
-                     minimum: int = 16, maximum: int = 8192) -> int:
-    """A power-of-two bucket count giving about ``target_bytes`` per bucket."""
-    wanted = max(minimum, min(maximum, -(-input_bytes // target_bytes)))
-    return 1 << (wanted - 1).bit_length()
+                     allowed: int = 100_000) -> int:
+    """A power-of-two bucket count giving about ``target_bytes`` per bucket.
+
+    ``allowed`` is the number of buckets that Spark accepts (its setting
+    ``spark.sql.sources.bucketing.maxBuckets``).
+    """
+    wanted = max(1, -(-input_bytes // target_bytes))
+    return min(1 << (wanted - 1).bit_length(), 1 << (allowed.bit_length() - 1))
 
 
 Result = TypeVar("Result")

@@ -48,5 +48,7 @@ def stream_csv(spark: SparkSession, folder: str, schema: T.StructType | None = N
     """
     if schema is None:
         schema = infer_csv_schema(spark, folder, **options)
-    opts = _csv_options(schema, options)
+    # A file moved into the folder keeps its old time stamp. With Spark's default limit
+    # of a week it would be skipped, and rewritten old files would be read again.
+    opts = {"maxFileAge": "36500d"} | _csv_options(schema, options)
     return spark.readStream.options(**opts).schema(schema).csv(folder)

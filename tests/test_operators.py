@@ -52,4 +52,4 @@ def test_partition_and_bucket_sizing():
     from strata.session import bucket_count_for, shuffle_partitions_for
     assert shuffle_partitions_for(0) == 200
     assert shuffle_partitions_for(100 * 1024 ** 4) == 409600
-    assert [bucket_count_for(b) for b in (0, 100 * 1024 ** 3, 100 * 1024 ** 4)] == [16, 128, 8192]
+    assert [bucket_count_for(b) for b in (0, 100 * 1024 ** 3, 100 * 1024 ** 4)] == [1, 128, 65536]
