@@ -137,5 +137,9 @@ def count_flag(flag: Column | str, weight: Column | str | None = None,
 
 
 def lower_label(col: Column | str) -> Column:
-    """Lower-case every letter (Unicode included) without trimming."""
-    return F.lower(_col(col))
+    """Lower-case every letter (Unicode included) without trimming.
+
+    Each letter is taken on its own: a capital sigma at the end of a word and a capital
+    dotted I, which Spark lower-cases by context or into two characters, come first.
+    """
+    return F.lower(F.translate(_col(col), "\u03a3\u0130", "\u03c3i"))

@@ -30,9 +30,10 @@ def value_profile(df: DataFrame, column: str, alias: str,
 
 def stacked_value_profile(df: DataFrame, columns: Sequence[str], feed: str,
                           code: Callable[[Column], Column]) -> DataFrame:
-    """Profile several columns in one pass: the columns are unpivoted into
-    (column, value) pairs and grouped once."""
-    long = df.select(*columns).unpivot([], list(columns), "flag_column", "raw_value")
-    grouped = long.groupBy("flag_column", "raw_value").agg(F.count(F.lit(1)).alias("rows"))
+    """Profile several columns in one pass: rows are counted per combination of
+    values, and only the combinations are unpivoted into (column, value) pairs."""
+    combined = df.groupBy(*columns).agg(F.count(F.lit(1)).alias("rows"))
+    long = combined.unpivot(["rows"], list(columns), "flag_column", "raw_value")
+    grouped = long.groupBy("flag_column", "raw_value").agg(F.sum("rows").alias("rows"))
     return grouped.select(F.lit(feed).alias("feed"), "flag_column", "raw_value",
                           code(F.col("raw_value")).alias("coded_value"), "rows")

@@ -60,11 +60,10 @@ def casualty_count_reconciliation(spark: SparkSession, source_dir: str) -> DataF
     crashes = distinct_crashes(_with_region(feeds.read_feed(spark, source_dir, feeds.CRASH_LOCATIONS),
                                             feeds.CRASH_LOCATIONS),
                                ["crash_year", "region", *CASUALTY_CLASSES.values()])
-    by_class = crashes.select("crash_year", "region", F.inline(F.array(*[
-        F.struct(F.lit(cls).alias("casualty_class"), F.col(src).alias("n"))
-        for cls, src in CASUALTY_CLASSES.items()])))
-    from_locations = (by_class.groupBy(*keys).agg(F.sum("n").alias("from_locations"))
-                      .where(F.col("from_locations") > 0))
+    totals = crashes.groupBy("crash_year", "region").agg(*[F.sum(src).alias(src) for src in CASUALTY_CLASSES.values()])
+    from_locations = totals.select("crash_year", "region", F.inline(F.array(*[
+        F.struct(F.lit(cls).alias("casualty_class"), F.col(src).alias("from_locations"))
+        for cls, src in CASUALTY_CLASSES.items()]))).where(F.col("from_locations") > 0)
 
     def feed_sum(feed: str, alias: str) -> DataFrame:
         df = _with_region(feeds.read_feed(spark, source_dir, feed), feed)

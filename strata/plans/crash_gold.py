@@ -20,9 +20,9 @@ from strata.functions.cleaning import count_flag
 from strata.operators.aggregates import breakdown, unpack_arrays
 from strata.operators.joins import compare_sources, reconcile
 from strata.plans.crash_silver import clean_casualties, clean_vehicles
-from strata.session import fresh_area
+from strata.session import fresh_area, settled_area
 from strata.sources import feeds
-from strata.sources.tables import ensure_namespace, qualified, write_table
+from strata.sources.tables import ensure_namespace, qualified, table_location, write_table
 
 KEYS = ["crash_year", "crash_police_region"]
 GOLD_PROPERTIES = {"layer": "gold"}
@@ -97,23 +97,26 @@ def gold_inputs(spark: SparkSession, source_dir: str) -> tuple[DataFrame, DataFr
     return by_vehicle, by_age
 
 
-def write_gold(table: str, df: DataFrame, namespace: str | None, mode: str = "overwrite") -> str:
+def write_gold(table: str, df: DataFrame, namespace: str | None, mode: str = "overwrite",
+               location: str | None = None) -> str:
+    """Store a gold table, under the namespace's ``location`` if given."""
     name = qualified(namespace, table)
-    write_table(df, name, mode=mode, comment=GOLD_COMMENTS[table], properties=GOLD_PROPERTIES)
+    write_table(df, name, mode=mode, comment=GOLD_COMMENTS[table], properties=GOLD_PROPERTIES,
+                path=table_location(location, table))
     return name
 
 
 def build_gold(spark: SparkSession, casualties: DataFrame, vehicles: DataFrame,
-               namespace: str | None, mode: str = "overwrite") -> dict[str, str]:
+               namespace: str | None, mode: str = "overwrite", location: str | None = None) -> dict[str, str]:
     """Store the three gold tables from cleaned casualty and vehicle frames.
 
     The final join reads the two stored summaries, so each stage starts from a
     written table rather than a long lineage.
     """
-    age = write_gold("fatality_agegroup_gold", fatalities_by_age(casualties), namespace, mode)
-    veh = write_gold("crash_vehiclestype_gold", fatal_crash_vehicles(vehicles), namespace, mode)
+    age = write_gold("fatality_agegroup_gold", fatalities_by_age(casualties), namespace, mode, location)
+    veh = write_gold("crash_vehiclestype_gold", fatal_crash_vehicles(vehicles), namespace, mode, location)
     profile = fatality_profile(spark.table(veh), spark.table(age))
-    both = write_gold("crashfatality_ageveh_gold", profile, namespace, mode)
+    both = write_gold("crashfatality_ageveh_gold", profile, namespace, mode, location)
     return {"fatality_agegroup_gold": age, "crash_vehiclestype_gold": veh,
             "crashfatality_ageveh_gold": both}
 
@@ -125,22 +128,24 @@ PROFILE_COLUMNS = [*KEYS, "total_fatality_count", "age_group", "age_group_fatali
                    "total_crashes"]
 
 
-def _gold_area(spark: SparkSession) -> str:
-    namespace, location = fresh_area(spark, "gold")
-    return ensure_namespace(spark, namespace, location)
+def _gold_area(spark: SparkSession, source_dir: str, label: str = "gold") -> tuple[str, str]:
+    namespace, location = settled_area(spark, label, source_dir)
+    return ensure_namespace(spark, namespace, location), location
 
 
 def fatality_agegroup_gold(spark: SparkSession, source_dir: str) -> DataFrame:
     """Store and return deaths per year and region with the age-band breakdown."""
     df = fatalities_by_age(clean_casualties(feeds.read_feed(spark, source_dir, feeds.CRASH_CASUALTIES)))
-    name = write_gold("fatality_agegroup_gold", df, _gold_area(spark))
+    namespace, location = _gold_area(spark, source_dir)
+    name = write_gold("fatality_agegroup_gold", df, namespace, location=location)
     return spark.table(name).select(*AGEGROUP_COLUMNS)
 
 
 def crash_vehiclestype_gold(spark: SparkSession, source_dir: str) -> DataFrame:
     """Store and return fatal-crash rows per vehicle type, deaths and crashes per year and region."""
     df = fatal_crash_vehicles(clean_vehicles(feeds.read_feed(spark, source_dir, feeds.VEHICLE_INVOLVEMENT)))
-    name = write_gold("crash_vehiclestype_gold", df, _gold_area(spark))
+    namespace, location = _gold_area(spark, source_dir)
+    name = write_gold("crash_vehiclestype_gold", df, namespace, location=location)
     return spark.table(name).select(*VEHICLES_COLUMNS)
 
 
@@ -148,7 +153,8 @@ def crashfatality_ageveh_gold(spark: SparkSession, source_dir: str) -> DataFrame
     """Store the three gold tables and return the reconciled fatality profile."""
     casualties = clean_casualties(feeds.read_feed(spark, source_dir, feeds.CRASH_CASUALTIES))
     vehicles = clean_vehicles(feeds.read_feed(spark, source_dir, feeds.VEHICLE_INVOLVEMENT))
-    names = build_gold(spark, casualties, vehicles, _gold_area(spark))
+    namespace, location = _gold_area(spark, source_dir, "gold_layer")
+    names = build_gold(spark, casualties, vehicles, namespace, location=location)
     return spark.table(names["crashfatality_ageveh_gold"]).select(*PROFILE_COLUMNS)
 
 
@@ -180,7 +186,7 @@ def gold_table_create_guard(spark: SparkSession, source_dir: str) -> DataFrame:
     stored rows untouched. One row per table and attempt: table_name, attempt,
     outcome ('created' or 'refused') and the table's rows after the attempt.
     """
-    namespace = _gold_area(spark)
+    namespace = ensure_namespace(spark, *fresh_area(spark, "gold"))
     casualties = clean_casualties(feeds.read_feed(spark, source_dir, feeds.CRASH_CASUALTIES))
     vehicles = clean_vehicles(feeds.read_feed(spark, source_dir, feeds.VEHICLE_INVOLVEMENT))
     frames = {"fatality_agegroup_gold": fatalities_by_age(casualties),

@@ -13,9 +13,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.functions.cleaning import code_gender, code_yes_no, normalize_band, recode_flags
-from strata.session import bucket_count_for, estimated_bytes, fresh_area, run_parallel
+from strata.session import bucket_count_for, estimated_bytes, run_parallel, settled_area
 from strata.sources import feeds
-from strata.sources.tables import ensure_namespace, qualified, read_table, write_table
+from strata.sources.tables import ensure_namespace, qualified, read_table, table_location, write_table
 
 PARTITION_COLUMN = "crash_year"
 SILVER_PROPERTIES = {"layer": "silver"}
@@ -122,13 +122,17 @@ SILVER_TABLES: dict[str, tuple[str, Callable[[DataFrame], DataFrame], str]] = {
 # The cleaned crash table is also bucketed on the crash reference number:
 # copies of a crash land in the same bucket, so analyses of the stored table
 # count each crash once without shuffling it. The bucket count follows the
-# input's estimated size (about 1 GB per bucket, from 16 up to 8192).
+# input's estimated size (about 1 GB per bucket).
 BUCKETED = {"roadcrash_silver": "crash_ref_number"}
 
 
 def write_silver(spark: SparkSession, table: str, source: DataFrame, namespace: str | None,
-                 crash_buckets: int | None = None) -> str:
-    """Clean ``source`` (a bronze table or the feed) and store it as a silver table."""
+                 crash_buckets: int | None = None, location: str | None = None) -> str:
+    """Clean ``source`` (a bronze table or the feed) and store it as a silver table.
+
+    With the namespace's ``location`` a later process can replace the table, even if
+    its catalog has never seen it.
+    """
     _, transform, comment = SILVER_TABLES[table]
     name = qualified(namespace, table)
     bucket_by = None
@@ -136,7 +140,8 @@ def write_silver(spark: SparkSession, table: str, source: DataFrame, namespace:
         buckets = crash_buckets or bucket_count_for(estimated_bytes(transform(source)))
         bucket_by = (buckets, [BUCKETED[table]])
     write_table(transform(source), name, partition_by=[PARTITION_COLUMN],
-                comment=comment, properties=SILVER_PROPERTIES, bucket_by=bucket_by)
+                comment=comment, properties=SILVER_PROPERTIES, bucket_by=bucket_by,
+                path=table_location(location, table))
     return name
 
 
@@ -154,11 +159,11 @@ def read_silver(spark: SparkSession, name: str) -> DataFrame:
 
 
 def silver_job(spark: SparkSession, source_dir: str, table: str) -> DataFrame:
-    """Build one silver table from its stored feed in a new namespace; return it as stored."""
-    namespace, location = fresh_area(spark, "silver")
+    """Build one silver table from its stored feed, replacing an earlier build; return it as stored."""
+    namespace, location = settled_area(spark, "silver", source_dir)
     ensure_namespace(spark, namespace, location)
     feed = SILVER_TABLES[table][0]
-    name = write_silver(spark, table, feeds.read_feed(spark, source_dir, feed), namespace)
+    name = write_silver(spark, table, feeds.read_feed(spark, source_dir, feed), namespace, location=location)
     return read_silver(spark, name)
 
 
@@ -194,10 +199,10 @@ def driverfactors_silver(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def silver_partition_counts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Rows per year partition of the six stored silver tables, read back from storage."""
-    namespace, location = fresh_area(spark, "silver")
+    namespace, location = settled_area(spark, "silver_layer", source_dir)
     ensure_namespace(spark, namespace, location)
     names = run_parallel([lambda t=table, f=feed: write_silver(spark, t, feeds.read_feed(spark, source_dir, f),
-                                                               namespace)
+                                                               namespace, location=location)
                           for table, (feed, _, _) in SILVER_TABLES.items()], 3)
     parts = []
     for table, name in zip(SILVER_TABLES, names):

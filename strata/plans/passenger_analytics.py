@@ -97,34 +97,24 @@ def pax_resend_overlap(spark: SparkSession, source_dir: str) -> DataFrame:
 
     Rows are compared on every reported value (airport, year, month, airline and
     the three totals, NULLs equal) as multisets: a value repeated twice in the
-    original matches at most two re-sent copies. Each distinct value is counted
-    per file first, so the join carries one row per distinct value and file,
-    and only the rows of files that were re-sent are counted on the original side.
+    original matches at most two re-sent copies. Each row counts as an original under
+    its own file, and a re-sent row also as a copy under the file it repeats, so one
+    grouping compares both without a join.
     """
     pax = _passengers(spark, source_dir)
     values = ["airport", "year", "month", "airline", "dom_pax_total", "int_pax_total", "pax_total"]
-    is_resend = F.col("batch_file").endswith(RESEND_SUFFIX)
-    original_name = F.concat(F.expr(f"left(batch_file, length(batch_file) - {len(RESEND_SUFFIX)})"), F.lit(".csv"))
-    resent = (pax.where(is_resend).select(F.col("batch_file").alias("resend_file"),
-                                          original_name.alias("original_file"), *values)
-              .groupBy("resend_file", "original_file", *values).agg(F.count(F.lit(1)).alias("n_resend")))
-    # Only files that were re-sent need their rows counted.
-    resent_names = resent.select("original_file").distinct()
-    originals = (pax.select(F.col("batch_file").alias("original_file"), *values)
-                 .join(resent_names, "original_file", "left_semi")
-                 .groupBy("original_file", *values).agg(F.count(F.lit(1)).alias("n_original")))
-    condition = [resent["original_file"] == originals["original_file"]] + [
-        resent[v].eqNullSafe(originals[v]) for v in values]
-    matched = resent.join(originals, condition, "left").select(
-        "resend_file", resent["original_file"], "n_resend",
-        F.least("n_resend", F.coalesce("n_original", F.lit(0))).alias("n_matched"))
-    per_file = matched.groupBy("resend_file", "original_file").agg(
-        F.sum("n_resend").alias("resend_rows"), F.sum("n_matched").alias("matched_rows"))
-    original_rows = (pax.groupBy(F.col("batch_file").alias("original_file"))
-                     .agg(F.count(F.lit(1)).alias("original_rows")))
-    return (per_file.join(original_rows, "original_file", "left")
-            .select("resend_file", "original_file", "resend_rows",
-                    F.coalesce("original_rows", F.lit(0)).alias("original_rows"), "matched_rows"))
+    repeated = F.when(F.col("batch_file").endswith(RESEND_SUFFIX),
+                      F.concat(F.expr(f"left(batch_file, length(batch_file) - {len(RESEND_SUFFIX)})"), F.lit(".csv")))
+    roles = F.array_compact(F.array(
+        F.struct(F.col("batch_file").alias("original_file"), F.lit(False).alias("resent")),
+        F.when(repeated.isNotNull(), F.struct(repeated.alias("original_file"), F.lit(True).alias("resent")))))
+    copies = (pax.select(*values, F.inline(roles)).groupBy("original_file", *values)
+              .agg(F.count_if("resent").alias("n_resend"), F.count_if(~F.col("resent")).alias("n_original")))
+    per_file = copies.groupBy("original_file").agg(
+        F.sum("n_resend").alias("resend_rows"), F.sum("n_original").alias("original_rows"),
+        F.sum(F.least("n_resend", "n_original")).alias("matched_rows")).where("resend_rows > 0")
+    resend_file = F.concat(F.expr("left(original_file, length(original_file) - 4)"), F.lit(RESEND_SUFFIX))
+    return per_file.select(resend_file.alias("resend_file"), "original_file", "resend_rows", "original_rows", "matched_rows")
 
 
 def pax_airport_share(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -48,8 +48,9 @@ def build_session(app_name: str = "strata", master: str | None = None,
 def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared working folder: ``spark.checkpoint.dir``.
 
-    Falls back to the context's checkpoint folder, then to the warehouse, so a
-    session configured either way works.
+    Falls back to the context's checkpoint folder. Where Spark runs on one machine
+    the warehouse folder will do as well; a cluster must name a folder, since its
+    default warehouse may lie on the driver's own disk.
     """
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if configured:
@@ -57,14 +58,25 @@ def shared_dir(spark: SparkSession) -> str:
     context_dir = spark.sparkContext.getCheckpointDir()
     if context_dir:
         return context_dir.rstrip("/")
+    master = spark.sparkContext.master
+    if master != "local" and not master.startswith("local["):
+        raise RuntimeError("set spark.checkpoint.dir to a folder that the driver and all executors share")
     return spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
 
 
+def settled_area(spark: SparkSession, label: str, source_dir: str) -> tuple[str, str]:
+    """The one (name, location) pair of the tables ``label`` built from ``source_dir``.
+
+    A rerun, also in a new process, finds the tables of the run before and replaces them.
+    """
+    token = uuid.uuid5(uuid.NAMESPACE_URL, source_dir.rstrip("/")).hex[:12]
+    return f"strata_{label}_{token}", f"{shared_dir(spark)}/strata/{label}-{token}"
+
+
 def fresh_area(spark: SparkSession, label: str) -> tuple[str, str]:
     """A new, unique (name, location) pair under the shared folder.
 
-    Each job run gets its own area, so a run never collides with tables or
-    checkpoints left by an earlier one.
+    For work that must not meet tables or checkpoints left by an earlier run.
     """
     token = uuid.uuid4().hex[:12]
     name = f"strata_{label}_{token}"

@@ -26,6 +26,11 @@ def qualified(namespace: str | None, table: str) -> str:
     return f"{namespace}.{table}" if namespace else table
 
 
+def table_location(location: str | None, table: str) -> str | None:
+    """Where a table of a namespace stored at ``location`` lies (None: where the catalog puts it)."""
+    return f"{location.rstrip('/')}/{table}" if location else None
+
+
 def ensure_namespace(spark: SparkSession, name: str, location: str | None = None) -> str:
     """Create the namespace if absent. Tables are then named ``name.table``,
     so a shared session's current namespace is left alone."""

@@ -3,7 +3,7 @@
 from pyspark.sql import functions as F
 
 from strata.functions.cleaning import (code_gender, code_yes_no, count_flag, driver_gender_label,
-                                       leading_factor, normalize_band, sum_selected)
+                                       leading_factor, lower_label, normalize_band, sum_selected)
 from strata.operators.aggregates import pack_arrays, unpack_arrays
 
 
@@ -72,3 +72,8 @@ def test_unpack_pads_and_skips_empty(spark):
     out = unpack_arrays(df, ["id"], {"label": "a", "value": "b"})
     # A NULL array zips to NULL, so that row gives nothing, like the empty pair.
     assert sorted((tuple(r) for r in out.collect()), key=repr) == sorted([(1, None, 2), (1, "x", 1)], key=repr)
+
+
+def test_labels_are_lower_cased_letter_by_letter(spark):
+    names = spark.createDataFrame([("ΟΔΟΣ",), ("İZMİR ",), (None,)], "name string")
+    assert [r[0] for r in names.select(lower_label("name")).collect()] == ["οδοσ", "izmir ", None]
