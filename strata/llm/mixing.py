@@ -66,7 +66,8 @@ def fit_rates(members: DataFrame, shares: np.ndarray, most: float | None = None,
     """The rate at which to take a document, as a function of its ``posterior``.
 
     Minimises the squared difference between expected and wanted tokens per domain,
-    as shares of all tokens, over rates from 0 to ``most``. A round is one distributed
+    each relative to the domain's own tokens, over rates from 0 to ``most``. So weighted,
+    a step of full length never overshoots and small domains move as fast as large ones. A round is one distributed
     sum over ``tokens`` and ``posterior`` of ``members``. A rate depends only on the
     posterior and the steps so far, so no state is kept between rounds.
     """
@@ -82,12 +83,13 @@ def fit_rates(members: DataFrame, shares: np.ndarray, most: float | None = None,
     # Domains without any tokens cannot limit it.
     there = (shares > 0) & (have > 0)
     total = have.sum() if most is None else min(have.sum(), (most * have[there] / shares[there]).min(initial=np.inf))
+    weight = np.divide(have.sum(), have, out=np.zeros(len(have)), where=have > 0)
     steps: list[np.ndarray] = []
     for _ in range(rounds):
         error = (have - shares * total) / have.sum() if not steps else (expected(_rate(steps, most)) - shares * total) / have.sum()
         if np.abs(error).max() <= tolerance:
             break
-        steps.append(error)
+        steps.append(error * weight)
     return _rate(steps, most)
 
 
