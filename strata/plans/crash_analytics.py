@@ -18,7 +18,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from strata.operators.aggregates import breakdown
@@ -296,6 +296,30 @@ def crash_severity_trend_by_region(spark: SparkSession, source_dir: str) -> Data
     return severity_shares(_locations(spark, source_dir))
 
 
+
+def black_spots(locations: DataFrame, places: int = 10) -> DataFrame:
+    """The worst crash sites (suburb and street) of every local government area.
+
+    Sites are ranked by their fatal and hospitalisation crashes, then by deaths; tied
+    sites share a place and all stay. The area's crashes include those without a site.
+    Windows see one row per site, after the crashes have been summed.
+    """
+    area, site = "loc_local_government_area", ["loc_suburb", "crash_street"]
+    serious = locations.where(F.col("crash_severity").isin(FATAL, HOSPITALISATION) & F.col(area).isNotNull())
+    sites = crash_totals(serious, [area, *site], {"serious_crashes": crashes(), "fatalities": "count_casualty_fatality"})
+    in_area = Window.partitionBy(area)
+    ranked = (sites.withColumn("area_crashes", F.sum("serious_crashes").over(in_area))
+              .where(F.col("loc_suburb").isNotNull() & F.col("crash_street").isNotNull())
+              .withColumn("place", F.rank().over(in_area.orderBy(F.desc("serious_crashes"), F.desc("fatalities")))))
+    return ranked.where(F.col("place") <= places).select(
+        area, "place", *site, "serious_crashes", "fatalities", "area_crashes",
+        (F.col("serious_crashes") / F.col("area_crashes")).alias("area_share"))
+
+
+def black_spot_ranking(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The ten worst crash sites of every local government area."""
+    return black_spots(_locations(spark, source_dir))
+
 # The same results stated in SQL (DuckDB, with each stored feed as a view under its name), for tests.
 _DISTINCT = "(SELECT DISTINCT ON (crash_ref_number) * FROM crash_locations)"
 
@@ -376,3 +400,16 @@ WITH t AS (SELECT crash_year, loc_police_region, {_N}, {_FATAL_N},
 SELECT *, CAST(fatal_crashes AS DOUBLE) / crashes AS fatal_share,
        CAST(fatal_crashes + hospitalisation_crashes AS DOUBLE) / crashes AS serious_share
 FROM t"""
+
+BLACK_SPOT_RANKING_SQL = """
+WITH c AS (SELECT DISTINCT ON (crash_ref_number) * FROM crash_locations
+           WHERE crash_severity IN ('Fatal', 'Hospitalisation') AND loc_local_government_area IS NOT NULL),
+a AS (SELECT loc_local_government_area, count(*) AS area_crashes FROM c GROUP BY ALL),
+s AS (SELECT loc_local_government_area, loc_suburb, crash_street, count(*) AS serious_crashes,
+             CAST(sum(count_casualty_fatality) AS BIGINT) AS fatalities
+      FROM c WHERE loc_suburb IS NOT NULL AND crash_street IS NOT NULL GROUP BY ALL),
+r AS (SELECT *, CAST(rank() OVER (PARTITION BY loc_local_government_area
+                                  ORDER BY serious_crashes DESC, fatalities DESC) AS INTEGER) AS place FROM s)
+SELECT loc_local_government_area, place, loc_suburb, crash_street, serious_crashes, fatalities, area_crashes,
+       serious_crashes / area_crashes AS area_share
+FROM r JOIN a USING (loc_local_government_area) WHERE place <= 10"""

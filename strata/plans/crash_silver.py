@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from strata.functions.cleaning import code_gender, code_yes_no, normalize_band, recode_flags
 from strata.session import bucket_count_for, estimated_bytes, run_parallel, settled_area
 from strata.sources import feeds
-from strata.sources.tables import ensure_namespace, qualified, read_table, table_location, write_table
+from strata.sources.tables import ensure_namespace, qualified, quote, read_table, table_location, write_table
 
 PARTITION_COLUMN = "crash_year"
 SILVER_PROPERTIES = {"layer": "silver"}
@@ -145,6 +145,29 @@ def write_silver(spark: SparkSession, table: str, source: DataFrame, namespace:
     return name
 
 
+def replace_years(spark: SparkSession, table: str, source: DataFrame, namespace: str, location: str) -> None:
+    """Clean ``source`` and let it replace the years it holds in a stored silver table.
+
+    The other years' files are not touched, and loading the same rows again changes
+    nothing. The table is created if absent. ``<table>_loads`` counts the loads: a row
+    per load and year that it wrote.
+    """
+    _, transform, comment = SILVER_TABLES[table]
+    name, path = qualified(namespace, table), table_location(location, table)
+    rows = transform(source)
+    if spark.catalog.tableExists(name):
+        (rows.hint("rebalance", PARTITION_COLUMN).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy(PARTITION_COLUMN).parquet(path))
+        spark.catalog.recoverPartitions(quote(name))
+        spark.catalog.refreshTable(quote(name))
+    else:
+        write_table(rows, name, partition_by=[PARTITION_COLUMN], comment=comment, properties=SILVER_PROPERTIES, path=path)
+    loads = f"{name}_loads"
+    number = 1 + (spark.table(loads).agg(F.max("load")).first()[0] or 0 if spark.catalog.tableExists(loads) else 0)
+    write_table(rows.select(PARTITION_COLUMN).distinct().withColumn("load", F.lit(number)), loads, mode="append",
+                path=table_location(location, f"{table}_loads"))
+
+
 def silver_columns(spark: SparkSession, table: str) -> list[str]:
     """Column order of a cleaned table: its transform applied to an empty frame
     of the feed's schema (analysis only, no job runs)."""

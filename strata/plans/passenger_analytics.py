@@ -166,6 +166,36 @@ def airline_route_mix(spark: SparkSession, source_dir: str) -> DataFrame:
     return totals.select("*", share("domestic"), share("international"))
 
 
+
+def without_replaced_files(pax: DataFrame) -> DataFrame:
+    """Leave out the rows of files that were delivered anew as ``<original>_resend.csv``."""
+    replaced = (pax.where(F.col("batch_file").endswith(RESEND_SUFFIX)).select(
+        F.concat(F.expr(f"left(batch_file, length(batch_file) - {len(RESEND_SUFFIX)})"), F.lit(".csv")).alias("batch_file"))
+        .distinct())
+    return pax.join(replaced, "batch_file", "left_anti")
+
+
+def airport_moving_annual_totals(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Passengers of the twelve months ending with each month, and their growth over a year.
+
+    Per airport (case and outer spaces ignored) every month from its first to its last
+    return has a row, with 0 passengers where nothing was returned. The annual total is
+    NULL for the first eleven months. Windows see one row per airport and month.
+    """
+    pax = without_replaced_files(_passengers(spark, source_dir)).where(
+        F.col("airport").isNotNull() & F.col("month").between(1, 12))
+    by_month = Window.partitionBy("airport").orderBy("at")
+    returned = (pax.groupBy(F.trim(lower_label("airport")).alias("airport"), (F.col("year") * 12 + F.col("month") - 1).alias("at"))
+                .agg(F.coalesce(F.sum("pax_total"), F.lit(0)).alias("returned"))
+                .withColumn("last", F.coalesce(F.lead("at").over(by_month) - 1, "at")))
+    months = returned.select("airport", "returned", F.posexplode(F.sequence("at", "last")).alias("gap", "at")).select(
+        "airport", "at", F.when(F.col("gap") == 0, F.col("returned")).otherwise(0).alias("passengers"))
+    annual = months.withColumn("annual_passengers", F.when(
+        F.row_number().over(by_month) >= 12, F.sum("passengers").over(by_month.rowsBetween(-11, 0))))
+    growth = F.try_divide(F.col("annual_passengers").cast("double"), F.lag("annual_passengers", 12).over(by_month)) - 1
+    return annual.select("airport", F.floor(F.col("at") / 12).cast("int").alias("year"), (F.col("at") % 12 + 1).alias("month"),
+                         "passengers", "annual_passengers", growth.alias("annual_growth"))
+
 # The same results stated in SQL (DuckDB, with each stored feed as a view under its name), for tests.
 PAX_DELIVERY_LAG_SQL = """
 SELECT CAST(year(timezone('UTC', delivered_at)) * 12 + month(timezone('UTC', delivered_at)) - (year * 12 + month)
@@ -255,3 +285,17 @@ s AS (SELECT airline, year, CAST(coalesce(sum(dom_pax_total) FILTER (WHERE count
 SELECT *, CASE WHEN total_passengers <> 0 THEN CAST(domestic AS DOUBLE) / total_passengers END AS domestic_share,
        CASE WHEN total_passengers <> 0 THEN CAST(international AS DOUBLE) / total_passengers END AS international_share
 FROM s"""
+
+AIRPORT_MOVING_ANNUAL_TOTALS_SQL = """
+WITH p AS (SELECT trim(lower(airport), ' ') AS airport, year * 12 + month - 1 AS slot, pax_total FROM airport_passengers
+           WHERE airport IS NOT NULL AND month BETWEEN 1 AND 12
+             AND regexp_replace(batch_file, '[.]csv$', '_resend.csv') NOT IN (
+               SELECT batch_file FROM airport_passengers WHERE ends_with(batch_file, '_resend.csv'))),
+m AS (SELECT airport, unnest(range(min(slot), max(slot) + 1)) AS slot FROM p GROUP BY airport),
+s AS (SELECT m.airport, m.slot, CAST(coalesce(sum(pax_total), 0) AS BIGINT) AS passengers
+      FROM m LEFT JOIN p ON m.airport = p.airport AND m.slot = p.slot GROUP BY ALL),
+a AS (SELECT x.airport, x.slot, x.passengers, CASE WHEN count(*) = 12 THEN CAST(sum(y.passengers) AS BIGINT) END AS annual_passengers
+      FROM s x JOIN s y ON x.airport = y.airport AND y.slot BETWEEN x.slot - 11 AND x.slot GROUP BY ALL)
+SELECT a.airport, CAST(a.slot // 12 AS INTEGER) AS year, CAST(a.slot % 12 + 1 AS INTEGER) AS month, a.passengers, a.annual_passengers,
+       CASE WHEN b.annual_passengers <> 0 THEN CAST(a.annual_passengers AS DOUBLE) / b.annual_passengers - 1 END AS annual_growth
+FROM a LEFT JOIN a b ON a.airport = b.airport AND b.slot = a.slot - 12"""
