@@ -17,11 +17,11 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from strata.plans import (casualty_analytics, crash_analytics, crash_checks, crash_gold, crash_reports,
-                          crash_silver, passenger_analytics)
+                          crash_silver, passenger_analytics, region_scorecard)
 from strata.session import build_session
 
 JOB_MODULES = (crash_analytics, casualty_analytics, crash_checks, crash_gold, crash_reports, crash_silver,
-               passenger_analytics)
+               passenger_analytics, region_scorecard)
 
 
 def jobs() -> dict[str, Callable[[SparkSession, str], DataFrame]]:

@@ -296,7 +296,6 @@ def crash_severity_trend_by_region(spark: SparkSession, source_dir: str) -> Data
     return severity_shares(_locations(spark, source_dir))
 
 
-
 def black_spots(locations: DataFrame, places: int = 10) -> DataFrame:
     """The worst crash sites (suburb and street) of every local government area.
 
@@ -320,6 +319,7 @@ def black_spot_ranking(spark: SparkSession, source_dir: str) -> DataFrame:
     """The ten worst crash sites of every local government area."""
     return black_spots(_locations(spark, source_dir))
 
+
 # The same results stated in SQL (DuckDB, with each stored feed as a view under its name), for tests.
 _DISTINCT = "(SELECT DISTINCT ON (crash_ref_number) * FROM crash_locations)"
 

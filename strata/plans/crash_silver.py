@@ -11,14 +11,18 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from strata.functions.cleaning import code_gender, code_yes_no, normalize_band, recode_flags
 from strata.session import bucket_count_for, estimated_bytes, run_parallel, settled_area
 from strata.sources import feeds
-from strata.sources.tables import ensure_namespace, qualified, quote, read_table, table_location, write_table
+from strata.sources.tables import (annotate_table, ensure_namespace, qualified, quote, read_table, table_location,
+                                   write_table)
+from strata.streaming.refresh import attach_table
 
 PARTITION_COLUMN = "crash_year"
 SILVER_PROPERTIES = {"layer": "silver"}
+LOADS_SCHEMA = T.StructType([T.StructField(PARTITION_COLUMN, T.IntegerType()), T.StructField("load", T.IntegerType())])
 
 # Columns of the cleaned crash table, in feed order (the feed's coordinates
 # and free-text intersecting street are left out).
@@ -148,24 +152,24 @@ def write_silver(spark: SparkSession, table: str, source: DataFrame, namespace:
 def replace_years(spark: SparkSession, table: str, source: DataFrame, namespace: str, location: str) -> None:
     """Clean ``source`` and let it replace the years it holds in a stored silver table.
 
-    The other years' files are not touched, and loading the same rows again changes
-    nothing. The table is created if absent. ``<table>_loads`` counts the loads: a row
-    per load and year that it wrote.
+    The other years' files are not touched, also when the catalog does not know the
+    stored table yet, and loading the same rows again changes nothing. The table is
+    created if absent. ``<table>_loads`` has a row per load and year that it wrote.
     """
     _, transform, comment = SILVER_TABLES[table]
-    name, path = qualified(namespace, table), table_location(location, table)
-    rows = transform(source)
-    if spark.catalog.tableExists(name):
-        (rows.hint("rebalance", PARTITION_COLUMN).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy(PARTITION_COLUMN).parquet(path))
-        spark.catalog.recoverPartitions(quote(name))
-        spark.catalog.refreshTable(quote(name))
-    else:
-        write_table(rows, name, partition_by=[PARTITION_COLUMN], comment=comment, properties=SILVER_PROPERTIES, path=path)
-    loads = f"{name}_loads"
-    number = 1 + (spark.table(loads).agg(F.max("load")).first()[0] or 0 if spark.catalog.tableExists(loads) else 0)
-    write_table(rows.select(PARTITION_COLUMN).distinct().withColumn("load", F.lit(number)), loads, mode="append",
-                path=table_location(location, f"{table}_loads"))
+    rows, path, loads_path = transform(source), table_location(location, table), table_location(location, f"{table}_loads")
+    (rows.hint("rebalance", PARTITION_COLUMN).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy(PARTITION_COLUMN).parquet(path))
+    name, loads = qualified(namespace, table), qualified(namespace, f"{table}_loads")
+    attach_table(spark, name, path)
+    spark.catalog.recoverPartitions(quote(name))
+    spark.catalog.refreshTable(quote(name))
+    annotate_table(spark, name, comment, SILVER_PROPERTIES)
+
+    attach_table(spark, loads, loads_path, schema=LOADS_SCHEMA)
+    earlier = spark.table(loads).agg(F.max("load")).first()[0] if spark.catalog.tableExists(loads) else None
+    written = rows.select(PARTITION_COLUMN).distinct().withColumn("load", F.lit((earlier or 0) + 1))
+    write_table(written, loads, mode="append", path=loads_path)
 
 
 def silver_columns(spark: SparkSession, table: str) -> list[str]:

@@ -166,7 +166,6 @@ def airline_route_mix(spark: SparkSession, source_dir: str) -> DataFrame:
     return totals.select("*", share("domestic"), share("international"))
 
 
-
 def without_replaced_files(pax: DataFrame) -> DataFrame:
     """Leave out the rows of files that were delivered anew as ``<original>_resend.csv``."""
     replaced = (pax.where(F.col("batch_file").endswith(RESEND_SUFFIX)).select(
@@ -196,6 +195,7 @@ def airport_moving_annual_totals(spark: SparkSession, source_dir: str) -> DataFr
     return annual.select("airport", F.floor(F.col("at") / 12).cast("int").alias("year"), (F.col("at") % 12 + 1).alias("month"),
                          "passengers", "annual_passengers", growth.alias("annual_growth"))
 
+
 # The same results stated in SQL (DuckDB, with each stored feed as a view under its name), for tests.
 PAX_DELIVERY_LAG_SQL = """
 SELECT CAST(year(timezone('UTC', delivered_at)) * 12 + month(timezone('UTC', delivered_at)) - (year * 12 + month)
