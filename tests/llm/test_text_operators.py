@@ -135,3 +135,10 @@ def test_baseline_is_exact_for_frequent_and_rare_words(spark, monkeypatch):
         base = sum(np.log10((count.get(w, 0) + 0.1) / (len(seen) + 0.1 * (len(count) + 1))) for w in words)
         assert abs(found[i].base_score - base) < 1e-6 and found[i].n_known == sum(w in count for w in words)
         assert found[i].n_tokens == len(words) and found[i].train_tokens == len(seen) and found[i].score < 0
+
+
+def test_the_254_most_frequent_subwords_are_told_apart():
+    ids = np.arange(1000)
+    class_of, _, share = language_model.subword_classes(ids, 2000 - ids, 50_000, texts=10)
+    assert len(set(class_of[:254])) == 254 and set(class_of[254:]) == {255}
+    assert len(share) == 256 and abs(share.sum() - 1) < 1e-9
