@@ -142,3 +142,13 @@ def test_the_254_most_frequent_subwords_are_told_apart():
     class_of, _, share = language_model.subword_classes(ids, 2000 - ids, 50_000, texts=10)
     assert len(set(class_of[:254])) == 254 and set(class_of[254:]) == {255}
     assert len(share) == 256 and abs(share.sum() - 1) < 1e-9
+
+
+def test_scores_do_not_depend_on_which_words_are_frequent(spark, monkeypatch):
+    docs = labelled(spark, 200).union(spark.createDataFrame([(1001, "Unseen words", 0)], "doc_id int, text string, label int"))
+    found = []
+    for share in (2.0 ** -20, 1.0):
+        monkeypatch.setattr(language_model, "FREQUENT_SHARE", share)
+        scored = language_model.score_documents(docs, F.col("doc_id") % 10 == 1, f"{FOLDER}/byte_bpe_50k.tiktoken")
+        found.append([r.score for r in scored.orderBy("doc_id").collect()])
+    assert np.allclose(*found, atol=1e-6)
