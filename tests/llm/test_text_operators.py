@@ -127,7 +127,7 @@ def test_fewest_phrases_win(spark):
 def test_baseline_is_exact_for_frequent_and_rare_words(spark, monkeypatch):
     monkeypatch.setattr(language_model, "FREQUENT_SHARE", 0.02)
     docs = labelled(spark, 200).union(spark.createDataFrame([(1000, None, 0), (1001, "Unseen words", 0)], "doc_id int, text string, label int"))
-    found = {r.doc_id: r for r in language_model.score_documents(docs, F.col("doc_id") % 10 == 1, f"{FOLDER}/byte_bpe_50k.tiktoken", 20).collect()}
+    found = {r.doc_id: r for r in language_model.score_documents(docs, F.col("doc_id") % 10 == 1, f"{FOLDER}/byte_bpe_50k.tiktoken").collect()}
     split = {r.doc_id: [*(r.text or "").lower().split(), ""] for r in docs.collect()}
     seen = [word for i, words in split.items() if i % 10 != 1 for word in words]
     count = {word: seen.count(word) for word in set(seen)}
@@ -152,3 +152,17 @@ def test_scores_do_not_depend_on_which_words_are_frequent(spark, monkeypatch):
         scored = language_model.score_documents(docs, F.col("doc_id") % 10 == 1, f"{FOLDER}/byte_bpe_50k.tiktoken")
         found.append([r.score for r in scored.orderBy("doc_id").collect()])
     assert np.allclose(*found, atol=1e-6)
+
+
+def test_network_learns_from_every_document(spark, monkeypatch):
+    def count_only(model, classes, bounds, *rest):
+        return model._replace(bias=model.bias + np.float32(len(bounds) - 1))
+
+    # Each copy adds the number of its texts to the bias, so the average tells how many were used.
+    monkeypatch.setattr(language_model, "train", count_only)
+    monkeypatch.setattr(language_model, "SHARE_TOKENS", 10_000)
+    docs = labelled(spark, 3000)
+    class_of, share = np.full(60_000, 255), np.full(256, 1 / 256)
+    model = language_model.train_network(docs, f"{FOLDER}/byte_bpe_50k.tiktoken", class_of, share, 50_000)
+    added = model.bias[0] - language_model.new_model(share).bias[0]
+    assert abs(added * 5 - 3000) < 0.01
