@@ -1,7 +1,9 @@
 """Fingerprints of text versions as invertible Bloom lookup sketches.
 
-A paragraph is a line, and long lines are cut at ends of sentences. Its digest is added to three cells of a small table. Subtracting the tables
-of two versions cancels what they share. Cells left with a single digest reveal it;
+A paragraph is a line, and long lines are cut at ends of sentences or words. The start
+of a text is cut more finely, so that the first half of any text holds whole paragraphs.
+The digest of a paragraph is added to three cells of a small table. Subtracting the
+tables of two versions cancels what they share. Cells left with a single digest reveal it;
 taking it out of its other cells reveals more, until all differing digests are known.
 Where that fails, the same paragraphs are tried again in a larger table.
 """
@@ -9,14 +11,21 @@ Where that fails, the same paragraphs are tried again in a larger table.
 from __future__ import annotations
 
 from collections.abc import Callable
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from strata.llm.ranges import range_edges, range_of
 
-# A line, or at least 160 characters of it up to the next end of a sentence or cell.
-PARAGRAPH = r"[^\n]{160,}?[.!?;|] |[^\n]+"
+# A line, or 160 to 480 characters of it up to the next end of a sentence or cell. Where
+# there is none, certain word ends or characters serve, so that cuts follow the content.
+PARAGRAPH = (r"[^\n]{160,480}?(?:[.!?;|] |(?![^\n]))|[^\n]{160,480}?(?:[adent] |[。，、])"
+             r"|[^\n]{160,480}?[ 05jqxzJQXZ]|[^\n]{1,480}")
+
+# The first line is cut after so many characters, whatever it holds. Each part is
+# a few times longer than all before it, so a text of any length shares some with its half.
+FIRST_CUTS = (0, 1, 4, 16, 64, 256)
 
 # Paragraphs are dealt by their digest into groups of about this many, each with a
 # table of its own, so that the work grows with the text and not with its square.
@@ -33,7 +42,14 @@ def _let(value: Column, body: Callable[[Column], Column]) -> Column:
 
 def paragraph_digests(text: Column) -> Column:
     """The distinct 64-bit digests of a text's paragraphs."""
-    return F.array_distinct(F.transform(F.regexp_extract_all(text, F.lit(PARAGRAPH), F.lit(0)), lambda part: F.xxhash64(part)))
+    head = F.regexp_extract(text, rf"\A[^\n]{{0,{FIRST_CUTS[-1]}}}", 0)
+
+    def parts(head: Column) -> Column:
+        first = F.array(*(F.substring(head, a + 1, b - a) for a, b in pairwise(FIRST_CUTS)))
+        rest = F.substring(text, F.char_length(head) + 1, F.char_length(text))
+        return F.concat(F.filter(first, lambda part: part != ""), F.regexp_extract_all(rest, F.lit(PARAGRAPH), F.lit(0)))
+
+    return F.array_distinct(F.transform(_let(head, parts), lambda part: F.xxhash64(part)))
 
 
 def _cell(digest: Column, table: Column, width: Column) -> Column:

@@ -67,15 +67,35 @@ def test_longest_rule_wins(spark):
                      4: (None, "allow"), 5: (None, "allow"), 6: (None, "allow"), 7: ("net/x/long", "allow")}
 
 
+def paragraphs(text):
+    head = text.split("\n")[0][:256]
+    first = {head[a:b] for a, b in ((0, 1), (1, 4), (4, 16), (16, 64), (64, 256))} - {""}
+    return first | set(re.findall(text_sketches.PARAGRAPH, text[len(head):]))
+
+
+def test_a_kept_half_is_recognised(spark):
+    draw = random.Random(5)
+    words = ["".join(draw.choices("abcdefghijklmnopqrstuvwxyz", k=draw.randint(2, 9))) for _ in range(5000)]
+    # Made-up texts without an end of a sentence: two letters, a few words, long lines with and without spaces.
+    texts = ["ab", "some words", " ".join(words[:40]), " ".join(words), "".join(words), "中" * 3000]
+    docs = spark.createDataFrame([(2 * k, text) for k, text in enumerate(texts)] + [(2 * k + 1, "#" * 40_000) for k in range(6)],
+                                 "doc_id int, text string")
+    near = {row.doc_id: row.near_edited for row in text_sketches.compare_versions(docs).collect()}
+    assert all(near[2 * k] > 0 for k in range(6)) and min(near[6], near[8]) > 0.25
+    # An insertion near the start changes few paragraphs of a long line.
+    for text in (texts[3], texts[4]):
+        a, b = paragraphs(text), paragraphs(text[:300] + "inserted " + text[300:])
+        assert len(a & b) > 0.8 * len(a | b)
+
+
 def test_sketches_recover_all_differences(spark):
     texts = ["\n".join(f"line {i * k}" for i in range(40)) for k in range(1, 6)] + [None, "", "one"]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")
-    cut = lambda text: set(re.findall(text_sketches.PARAGRAPH, text))
     for row in text_sketches.compare_versions(docs).collect():
         own, other = (texts[(row.doc_id + k) % len(texts)] or "" for k in (0, 1))
         half = len(own) // 2
         for near, text in ((row.near_edited, own[:len(own) - half] + other[:half]), (row.near_next, other)):
-            a, b = cut(own), cut(text)
+            a, b = paragraphs(own), paragraphs(text)
             assert abs(near - (len(a & b) / len(a | b) if a | b else 1)) < 1e-9
 
 
