@@ -5,7 +5,8 @@ of a text is cut more finely, so that the first half of any text holds whole par
 The digest of a paragraph is added to three cells of a small table. Subtracting the
 tables of two versions cancels what they share. Cells left with a single digest reveal it;
 taking it out of its other cells reveals more, until all differing digests are known.
-Where that fails, the same paragraphs are tried again in a larger table.
+Where that fails, the same paragraphs are tried again in a larger table, and digests
+that no table separates are compared one by one.
 """
 
 from __future__ import annotations
@@ -84,23 +85,25 @@ def _peel(state: Column, cells: Column) -> Column:
             lambda left, c: F.struct((left["count"] - c["count"]).alias("count"), left["digest"].bitwiseXOR(c["digest"]).alias("digest"),
                                      left["check"].bitwiseXOR(c["check"]).alias("check"))))
         return F.when(F.size(alone) == 0, state).otherwise(
-            F.struct(rest.alias("table"), (state["found"] + F.size(alone)).alias("found")))
+            F.struct(rest.alias("table"), F.concat(state["found"], F.transform(alone, lambda c: c["digest"])).alias("found")))
 
     single = F.filter(state["table"], lambda c: (F.abs(c["count"]) == 1) & (F.xxhash64(c["digest"]) == c["check"]))
     return _let(F.array_distinct(single), take_out)
 
 
-def count_differences(a: Column, b: Column) -> Column:
-    """How many digests only one of two arrays holds, recovered from their sketches."""
+def differences(a: Column, b: Column) -> Column:
+    """The digests that only one of two arrays holds, recovered from their sketches."""
+    none = F.lit(None).cast("array<bigint>")
+
     def attempt(cells: Column) -> Column:
-        start = F.struct(_subtract(sketch(a, cells), sketch(b, cells)).alias("table"), F.lit(0).alias("found"))
-        done = F.aggregate(F.sequence(F.lit(1), F.lit(PEELING_ROUNDS)), start, lambda state, _: _peel(state, cells),
-                           lambda state: F.when(F.exists(state["table"], lambda c: (c["count"] != 0) | (c["digest"] != 0)), -1)
+        start = F.struct(_subtract(sketch(a, cells), sketch(b, cells)).alias("table"), F.array().cast("array<bigint>").alias("found"))
+        return F.aggregate(F.sequence(F.lit(1), F.lit(PEELING_ROUNDS)), start, lambda state, _: _peel(state, cells),
+                           lambda state: F.when(F.exists(state["table"], lambda c: (c["count"] != 0) | (c["digest"] != 0)), none)
                            .otherwise(state["found"]))
-        return done
 
-    return F.aggregate(F.array(*map(F.lit, RETRIES)), F.lit(-1),
-                       lambda found, cells: F.when(found >= 0, found).otherwise(attempt(cells)))
+    recovered = F.aggregate(F.array(*map(F.lit, RETRIES)), none,
+                            lambda found, cells: F.when(found.isNotNull(), found).otherwise(attempt(cells)))
+    return F.coalesce(recovered, F.concat(F.array_except(a, b), F.array_except(b, a)))
 
 
 def likeness(a: Column, b: Column) -> Column:
@@ -112,7 +115,7 @@ def likeness(a: Column, b: Column) -> Column:
 
     differing = F.aggregate(F.sequence(F.lit(0), groups - 1), F.lit(0),
                             lambda total, group: total + _let(F.struct(own(a, group).alias("a"), own(b, group).alias("b")),
-                                                              lambda pair: count_differences(pair["a"], pair["b"])))
+                                                              lambda pair: F.size(differences(pair["a"], pair["b"]))))
     both = F.size(a) + F.size(b)
     return F.when(both == 0, 1.0).otherwise((both - differing) / (both + differing))
 

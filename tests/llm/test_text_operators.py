@@ -99,6 +99,12 @@ def test_sketches_recover_all_differences(spark):
             assert abs(near - (len(a & b) / len(a | b) if a | b else 1)) < 1e-9
 
 
+def test_digests_that_share_all_cells_are_told_apart(spark):
+    a, b = (F.array(F.lit(digest).cast("long"), F.lit(9).cast("long")) for digest in (5, 5 + 2 ** 48))
+    row = spark.range(1).select(F.sort_array(text_sketches.differences(a, b)).alias("found"), text_sketches.likeness(a, b).alias("near")).first()
+    assert row.found == [5, 5 + 2 ** 48] and abs(row.near - 1 / 3) < 1e-9
+
+
 def test_article_without_what_surrounds_it():
     page = """<html><head><title>T</title></head><body><header>Site</header><div id="cookie-notice">We use cookies, yes.</div>
     <div class=wrap><div class="post"><h2>Title &amp; more</h2><p>First part, with, commas and some length.<p>Second <a href=x>link</a>
