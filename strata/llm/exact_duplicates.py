@@ -2,8 +2,8 @@
 
 The index maps the hash of each normalised text to the rows that carry it. Its
 directory starts with one bucket and doubles: a bucket with too many hashes is
-split on the next bit of the hash until every bucket fits one task. The task that
-owns a bucket follows the chain of rows of each hash and compares their bytes.
+split on the next bit of the hash until every bucket is small enough. Texts are then
+grouped by bucket, hash and bytes, so the rows of a bucket may lie in several tasks.
 """
 
 from __future__ import annotations
