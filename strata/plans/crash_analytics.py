@@ -21,7 +21,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from strata.operators.aggregates import breakdown
+from strata.operators.aggregates import breakdown, with_group_total
 from strata.sources import feeds
 
 REF = "crash_ref_number"
@@ -301,15 +301,16 @@ def black_spots(locations: DataFrame, places: int = 10) -> DataFrame:
 
     Sites are ranked by their fatal and hospitalisation crashes, then by deaths; tied
     sites share a place and all stay. The area's crashes include those without a site.
-    Windows see one row per site, after the crashes have been summed.
+    The areas' totals are joined, so that ranking an area needs no more than each task's
+    worst sites in one place.
     """
     area, site = "loc_local_government_area", ["loc_suburb", "crash_street"]
     serious = locations.where(F.col("crash_severity").isin(FATAL, HOSPITALISATION) & F.col(area).isNotNull())
     sites = crash_totals(serious, [area, *site], {"serious_crashes": crashes(), "fatalities": "count_casualty_fatality"})
-    in_area = Window.partitionBy(area)
-    ranked = (sites.withColumn("area_crashes", F.sum("serious_crashes").over(in_area))
+    worst_first = Window.partitionBy(area).orderBy(F.desc("serious_crashes"), F.desc("fatalities"))
+    ranked = (with_group_total(sites, [area], "serious_crashes", "area_crashes")
               .where(F.col("loc_suburb").isNotNull() & F.col("crash_street").isNotNull())
-              .withColumn("place", F.rank().over(in_area.orderBy(F.desc("serious_crashes"), F.desc("fatalities")))))
+              .withColumn("place", F.rank().over(worst_first)))
     return ranked.where(F.col("place") <= places).select(
         area, "place", *site, "serious_crashes", "fatalities", "area_crashes",
         (F.col("serious_crashes") / F.col("area_crashes")).alias("area_share"))

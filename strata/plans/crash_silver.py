@@ -16,8 +16,8 @@ from pyspark.sql import types as T
 from strata.functions.cleaning import code_gender, code_yes_no, normalize_band, recode_flags
 from strata.session import bucket_count_for, estimated_bytes, run_parallel, settled_area
 from strata.sources import feeds
-from strata.sources.tables import (annotate_table, ensure_namespace, qualified, quote, read_table, table_location,
-                                   write_table)
+from strata.sources.tables import (annotate_table, ensure_namespace, qualified, quote, read_table, replace_partitions,
+                                   table_location, write_table)
 from strata.streaming.refresh import attach_table
 
 PARTITION_COLUMN = "crash_year"
@@ -155,16 +155,20 @@ def replace_years(spark: SparkSession, table: str, source: DataFrame, namespace:
     The other years' files are not touched, also when the catalog does not know the
     stored table yet, and loading the same rows again changes nothing. The table is
     created if absent. ``<table>_loads`` has a row per load and year that it wrote.
+
+    A bucketed table keeps its buckets. A catalog that has lost the table has lost their
+    number as well, and then takes it for a table without buckets.
     """
     _, transform, comment = SILVER_TABLES[table]
     rows, path, loads_path = transform(source), table_location(location, table), table_location(location, f"{table}_loads")
-    (rows.hint("rebalance", PARTITION_COLUMN).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(PARTITION_COLUMN).parquet(path))
     name, loads = qualified(namespace, table), qualified(namespace, f"{table}_loads")
-    attach_table(spark, name, path)
-    spark.catalog.recoverPartitions(quote(name))
-    spark.catalog.refreshTable(quote(name))
-    annotate_table(spark, name, comment, SILVER_PROPERTIES)
+    if attach_table(spark, name, path):
+        spark.catalog.recoverPartitions(quote(name))
+    if spark.catalog.tableExists(name):
+        replace_partitions(rows, name, [PARTITION_COLUMN])
+        annotate_table(spark, name, comment, SILVER_PROPERTIES)
+    else:
+        write_silver(spark, table, source, namespace, location=location)
 
     attach_table(spark, loads, loads_path, schema=LOADS_SCHEMA)
     earlier = spark.table(loads).agg(F.max("load")).first()[0] if spark.catalog.tableExists(loads) else None

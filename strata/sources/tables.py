@@ -11,6 +11,7 @@ from collections.abc import Iterable, Mapping
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def quote(identifier: str) -> str:
@@ -51,6 +52,41 @@ def annotate_table(spark: SparkSession, name: str, comment: str | None = None,
         spark.sql(f"ALTER TABLE {quote(name)} SET TBLPROPERTIES ({pairs})")
 
 
+def spread_by_bucket(df: DataFrame, buckets: int, bucket_columns: Iterable[str], partition_by: Iterable[str]) -> DataFrame:
+    """Deal rows to tasks by partition value and bucket.
+
+    Each partition folder then gets one file per bucket, and even a table with a single
+    bucket is written by several tasks.
+    """
+    tasks = max(buckets, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    return df.repartition(tasks, *partition_by, F.pmod(F.hash(*bucket_columns), F.lit(buckets)))
+
+
+def bucket_spec(spark: SparkSession, name: str) -> tuple[int, list[str]] | None:
+    """Number of buckets and bucket columns of a table, or None if it has no buckets."""
+    described = {row["col_name"]: row["data_type"] for row in spark.sql(f"DESCRIBE EXTENDED {quote(name)}").collect()}
+    if "Num Buckets" not in described:
+        return None
+    return int(described["Num Buckets"]), [c.strip("`") for c in described["Bucket Columns"].strip("[]").split(", ")]
+
+
+def replace_partitions(df: DataFrame, name: str, partition_by: Iterable[str]) -> None:
+    """Let ``df`` replace those partitions of a stored table that it has rows for.
+
+    A bucketed table keeps its buckets. Other partitions are not touched.
+    """
+    spark, partition_by = df.sparkSession, list(partition_by)
+    spec = bucket_spec(spark, name)
+    rows = spread_by_bucket(df, *spec, partition_by) if spec else df.hint("rebalance", *partition_by)
+    setting = "spark.sql.sources.partitionOverwriteMode"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "dynamic")
+    try:
+        rows.select(spark.table(name).columns).write.mode("overwrite").insertInto(name)
+    finally:
+        spark.conf.set(setting, before)
+
+
 def write_table(df: DataFrame, name: str, mode: str = "overwrite",
                 partition_by: Iterable[str] = (), format: str = "parquet",
                 comment: str | None = None,
@@ -76,10 +112,8 @@ def write_table(df: DataFrame, name: str, mode: str = "overwrite",
     if mode == "error" and spark.catalog.tableExists(name):
         raise FileExistsError(f"table {name} already exists")
     if bucket_by:
-        # One task per bucket, so each partition directory gets one file per
-        # bucket rather than one per task and bucket.
         buckets, bucket_columns = bucket_by[0], list(bucket_by[1])
-        df = df.repartition(buckets, *bucket_columns)
+        df = spread_by_bucket(df, buckets, bucket_columns, partition_by)
     elif partition_by:
         df = df.hint("rebalance", *partition_by)
     writer = df.write.format(format).mode("errorifexists" if mode == "error" else mode)
