@@ -34,9 +34,12 @@ def store_returns(rows: DataFrame, table_path: str) -> None:
     """Overwrite the returns that ``rows`` deliver; an original never replaces its re-sent file."""
     original = F.regexp_replace("batch_file", r"_resend\.csv$", ".csv")
     keyed = rows.select(lower_label("airport").alias("airportname"), "*", original.alias(RETURN)).drop("airport")
-    stored = current_returns(rows.sparkSession, table_path)
+    originals = keyed.where(f"NOT {RESENT}")
+    # Only the partitions of originals that arrive now are read. Their names are those of
+    # files that the query's driver has just listed, so they can be broadcast.
+    stored = current_returns(rows.sparkSession, table_path).join(F.broadcast(originals.select(RETURN).distinct()), RETURN, "left_semi")
     resent = keyed.where(RESENT).select(RETURN).union(stored.where(RESENT).select(RETURN)).distinct()
-    latest = keyed.where(RESENT).unionByName(keyed.where(f"NOT {RESENT}").join(resent, RETURN, "left_anti"))
+    latest = keyed.where(RESENT).unionByName(originals.join(resent, RETURN, "left_anti"))
     (latest.hint("rebalance", RETURN).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(RETURN).parquet(table_path))
 
