@@ -5,12 +5,13 @@ import zlib
 
 import numpy as np
 import pyarrow as pa
+import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from strata.llm import language_model, linear_text, mixing, packing, text_sketches, url_rules
 from strata.llm.languages import language_of
-from strata.llm.main_text import main_text
+from strata.llm.main_text import main_text, main_text_of
 from strata.llm.subwords import encode_texts, load_vocabulary
 from strata.llm.toxicity import toxicity_of
 from strata.llm.wordbytes import text_slices
@@ -113,6 +114,30 @@ def test_article_without_what_surrounds_it():
     assert [main_text(x) for x in (None, "", "plain  text", "<p>x &lt;b&gt;</p><p>z")] == ["", "", "plain text", "x <b> z"]
 
 
+ARTICLE = "<h1>Title</h1><p>An article, with words.</p><p>And more of it, here.</p>"
+FOUND = "Title An article, with words. And more of it, here."
+
+
+@pytest.mark.parametrize("page", [
+    # Made-up pages whose outer elements carry words that elsewhere mark menus and comments.
+    f'<div class="content no-sidebar">{ARTICLE}</div>',
+    f'<div class="site header-fixed"><div class="menu"><a href=x>Home, start</a></div><div>{ARTICLE}</div></div>',
+    f'<body class=menu><div class="post comments-open">{ARTICLE}<div class="comments"><p>Nice, very, very, nice, thanks, a lot.</div></div>',
+    f'<main><article>{ARTICLE}</article><div>More stories <a href=1>Link one</a> <a href=2>Link two</a></div></main>',
+    f'<article>{ARTICLE}<p class="advert">Buy, buy, buy.</p></article><div id="related"><p>Other, things, to, read.</p></div>',
+    f'<article>{ARTICLE.replace("</h1>", " <span class=advert>Buy <span>now</span></span></h1>")}</article>'])
+def test_scores_find_the_article(page):
+    assert main_text(page) == FOUND
+
+
+def test_page_texts_of_repeated_and_missing_pages(spark):
+    pages = spark.createDataFrame([(1, "u", ARTICLE, 5), (1, "u", ARTICLE, 5), (None, None, None, 5)],
+                                  "page_id int, url string, html string, n_chars int")
+    found = pages.select("page_id", main_text_of(F.col("html")).alias("text")).collect()
+    assert sorted(map(tuple, found), key=repr) == [(1, FOUND), (1, FOUND), (None, "")]
+    assert pages.limit(0).select(main_text_of(F.col("html"))).count() == 0
+
+
 def labelled(spark, count=600):
     """Made-up documents, a third of which hold one of two marker words."""
     draw = random.Random(1)
