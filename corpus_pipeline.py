@@ -4,11 +4,16 @@
 its predecessor kept and the folder of the stored tables. Each result is written to
 the shared folder before the next stage reads it, so a lost executor repeats one
 stage's tasks and not the pipeline.
+
+A null text counts as an empty one in every stage. Rows that repeat a ``doc_id`` are
+judged one by one, and an empty table stays empty. Columns other than ``doc_id`` and
+``text`` pass through all stages but the last, whatever their names.
 """
 
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,6 +22,7 @@ from strata.llm.exact_duplicates import duplicate_groups
 from strata.llm.mixing import QUALITY_TARGETS, mix_documents, quality_labels, take_at_rates
 from strata.llm.near_duplicates import near_duplicate_groups
 from strata.llm.packing import pack_documents
+from strata.llm.staging import staged
 from strata.llm.toxicity import toxic_labels, toxicity_of
 from strata.session import fresh_area
 
@@ -26,16 +32,26 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     return docs.where(toxicity_of(F.col("text"), docs, toxic_labels(spark, sf_dir)) < 0.5)
 
 
+def _drop_rows(docs: DataFrame, dropped_of: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Remove the rows of ``docs`` whose numbers ``dropped_of`` returns.
+
+    It gets ``doc_id`` and ``text`` with a number for each row as ``doc_id``, since the
+    documents' own may repeat or be missing. The numbers are stored with the rows, so they
+    stay the same when tasks are repeated.
+    """
+    numbered = staged(docs.select(F.struct("*").alias("document"), F.monotonically_increasing_id().alias("row")))
+    dropped = dropped_of(numbered.select(F.col("row").alias("doc_id"), "document.text"))
+    return numbered.join(dropped.select(F.col("doc_id").alias("row")), "row", "left_anti").select("document.*")
+
+
 def drop_exact_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group of equal texts."""
-    dropped = duplicate_groups(docs).where("NOT kept").select("doc_id")
-    return docs.join(dropped, "doc_id", "left_anti").select(docs.columns)
+    """Keep one row of each group of equal texts: the longest before white space is ignored, then the first."""
+    return _drop_rows(docs, lambda rows: duplicate_groups(rows).where("NOT kept"))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group of near-duplicate texts."""
-    dropped = near_duplicate_groups(docs).where("component_id <> doc_id").select("doc_id")
-    return docs.join(dropped, "doc_id", "left_anti").select(docs.columns)
+    """Keep the first row of each group of near-duplicate texts."""
+    return _drop_rows(docs, lambda rows: near_duplicate_groups(rows).where("component_id <> doc_id"))
 
 
 def mix_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
