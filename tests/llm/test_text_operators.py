@@ -1,6 +1,8 @@
+import hashlib
 import os
 import random
 import re
+import time
 import zlib
 
 import numpy as np
@@ -217,3 +219,37 @@ def test_network_learns_from_every_document(spark, monkeypatch):
     model = language_model.train_network(docs, f"{FOLDER}/byte_bpe_50k.tiktoken", class_of, share, 50_000)
     added = model.bias[0] - language_model.new_model(share).bias[0]
     assert abs(added * 5 - 3000) < 0.01
+
+
+def test_fingerprints_are_what_is_compared(spark):
+    def read(print_):
+        rows = [cell.split(".") for cell in print_.split(" ")]
+        return [tuple(int(part, 16) for part in row) for row in rows]
+
+    texts = ["\n".join(f"line {i}" for i in range(k, k + 60)) for k in (0, 2)] + [None, "", "one"]
+    docs = spark.createDataFrame([(i, t, "clash") for i, t in [*enumerate(texts), (9, texts[0])]], "doc_id int, text string, digests string")
+    found = {row.doc_id: row for row in text_sketches.compare_versions(docs).collect()}
+    assert found[0].fingerprint == found[9].fingerprint != found[1].fingerprint and found[2].fingerprint == found[3].fingerprint
+    signed = lambda x: x if x < 2 ** 63 else x - 2 ** 64
+    # Each paragraph is counted in three cells.
+    counts = [sum(signed(row[0]) for row in read(found[i].fingerprint)) for i in (0, 4)]
+    assert counts == [3 * len(paragraphs(texts[0])), 3 * len(paragraphs(texts[4]))]
+    for i, row in found.items():
+        text, after = ((texts + [texts[0]])[min(k % 6, 5)] or "" for k in (min(i, 5), min(i, 5) + 1))
+        half = len(text) // 2
+        assert row.n_chars == len(text)
+        assert row.edited_sha256 == hashlib.sha256((text[:len(text) - half] + after[:half]).encode()).hexdigest()
+    assert text_sketches.compare_versions(docs.limit(0)).count() == 0
+
+
+def test_long_texts_take_time_in_proportion(spark):
+    def seconds(lines):
+        text = "\n".join(f"a line of its own {i}" for i in range(lines))
+        docs = spark.createDataFrame([(0, text), (1, text.replace("own", "new"))], "doc_id int, text string")
+        start = time.monotonic()
+        near = {row.doc_id: row.near_next for row in text_sketches.compare_versions(docs).collect()}
+        assert near[0] == near[1] < 0.1
+        return time.monotonic() - start
+
+    seconds(100)
+    assert seconds(16_000) < 8 * seconds(4_000)
