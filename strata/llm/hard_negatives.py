@@ -19,6 +19,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from strata.llm.staging import staged
+
 ANCHORS_PER_BLOCK = 4096
 ROWS_PER_BLOCK = 8192
 
@@ -162,8 +164,9 @@ def hard_negatives(vectors: DataFrame, anchor: Column, positives: int = 5, negat
     blocks = (max(1, -(-anchors.count() // ANCHORS_PER_BLOCK)), max(1, -(-rows.count() // ROWS_PER_BLOCK)))
 
     nearest = _ranked(_in_blocks(anchors, rows, blocks, _search(_same_label, positives)), positives)
-    own = (nearest.groupBy("anchor_id").agg(F.sort_array(F.collect_list(F.struct("rank", "id", "score"))).alias("own"))
-           .select(F.col("anchor_id").alias("id"), F.col("own.id").alias("positive_ids"), F.col("own.score").alias("positive_scores")))
+    own = nearest.groupBy("anchor_id").agg(F.sort_array(F.collect_list(F.struct("rank", "id", "score"))).alias("own"))
+    # Needed twice below, and each time it would cost a comparison of all rows.
+    own = staged(own.select(F.col("anchor_id").alias("id"), F.col("own.id").alias("positive_ids"), F.col("own.score").alias("positive_scores")))
     searching = anchors.join(own, "id")
     found = _in_blocks(searching.drop("positive_ids"), rows, blocks, _search(_within(low_percent, high_percent), negatives))
     return (_ranked(found, negatives).join(own.withColumnRenamed("id", "anchor_id"), "anchor_id")
