@@ -8,6 +8,7 @@ expected tokens of each domain match the targets.
 
 from __future__ import annotations
 
+import warnings
 from collections.abc import Mapping
 
 import numpy as np
@@ -21,6 +22,9 @@ from strata.llm.wordbytes import text_slices, word_bounds
 
 TRAINING_DOCUMENTS = 8192
 
+# Rounds within which the search for rates has to gain a tenth.
+PATIENCE = 5
+
 # Share of all tokens for documents of low (0) and high (1) quality.
 QUALITY_TARGETS = {0: 0.03, 1: 0.97}
 
@@ -61,35 +65,54 @@ def _rate(steps: list[np.ndarray], most: float | None) -> Column:
     return F.aggregate(moves, F.lit(1.0), advance)
 
 
+def _shares_missed(have: np.ndarray, shares: np.ndarray) -> float:
+    """The largest gap between a domain's share of all tokens and its target."""
+    return float(np.abs(have / have.sum() - shares).max()) if have.sum() else float("inf")
+
+
 def fit_rates(members: DataFrame, shares: np.ndarray, most: float | None = None,
               rounds: int = 40, tolerance: float = 0.002) -> Column:
     """The rate at which to take a document, as a function of its ``posterior``.
 
     Minimises the squared difference between expected and wanted tokens per domain,
     each relative to the domain's own tokens, over rates from 0 to ``most``. So weighted,
-    a step of full length never overshoots and small domains move as fast as large ones. A round is one distributed
-    sum over ``tokens`` and ``posterior`` of ``members``. A rate depends only on the
-    posterior and the steps so far, so no state is kept between rounds.
+    a step of full length never overshoots and small domains move as fast as large ones.
+    A round is one distributed sum over ``tokens`` and ``posterior`` of ``members``. A rate
+    depends only on the posterior and the steps so far, so no state is kept between rounds.
+
+    Without a highest rate the total stays as it is. With one, the total is fitted too:
+    it shrinks to what the scarcest domain allows. Where no rates reach the targets, since
+    every document belongs to all domains in part, the search stops once it no longer
+    gains and a warning names the shares it reached.
     """
-    def expected(rate: Column) -> np.ndarray:
-        taken = rate * F.col("tokens")
+    def expected(steps: list[np.ndarray]) -> np.ndarray:
+        taken = _rate(steps, most) * F.col("tokens")
         sums = members.agg(*(F.sum(taken * F.col("posterior")[k]) for k in range(len(shares)))).first()
         return np.array([value or 0.0 for value in sums])
 
-    have = expected(F.lit(1.0))
-    if not have.sum():
+    first = have = expected([])
+    if not first.sum():
         return F.lit(1.0)
-    # With a highest rate the total shrinks to what the scarcest domain allows.
-    # Domains without any tokens cannot limit it.
-    there = (shares > 0) & (have > 0)
-    total = have.sum() if most is None else min(have.sum(), (most * have[there] / shares[there]).min(initial=np.inf))
-    weight = np.divide(have.sum(), have, out=np.zeros(len(have)), where=have > 0)
+    # Domains without any tokens cannot limit the total.
+    there = (shares > 0) & (first > 0)
+    highest = (most or 0) * (first[there] / shares[there]).min(initial=np.inf)
+    weight = np.divide(first.sum(), first, out=np.zeros(len(first)), where=first > 0)
     steps: list[np.ndarray] = []
-    for _ in range(rounds):
-        error = (have - shares * total) / have.sum() if not steps else (expected(_rate(steps, most)) - shares * total) / have.sum()
-        if np.abs(error).max() <= tolerance:
+    missed: list[float] = []
+    while True:
+        total = first.sum()
+        if most is not None and there.any():
+            total = min(total, highest, (weight * shares * have).sum() / (weight * shares ** 2).sum())
+        error = (have - shares * total) / first.sum()
+        missed.append(_shares_missed(have, shares) if most is not None else float(np.abs(error).max()))
+        stuck = len(missed) > PATIENCE and missed[-1] > 0.9 * missed[-1 - PATIENCE]
+        if missed[-1] <= tolerance or stuck or len(steps) == rounds:
             break
         steps.append(error * weight)
+        have = expected(steps)
+    if missed[-1] > tolerance:
+        reached = ", ".join(f"{share:.4f}" for share in have / max(have.sum(), 1e-300))
+        warnings.warn(f"no rates found for the target shares {shares.tolist()}; reached {reached}", stacklevel=2)
     return _rate(steps, most)
 
 

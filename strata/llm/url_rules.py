@@ -61,11 +61,25 @@ def _open_at_start(rules: DataFrame, ranges: int) -> DataFrame:
     return carried.where("open IS NOT NULL").select("range", F.lit("").alias("key"), F.col("open.stack").alias("stack"))
 
 
+def _sweep(keys: DataFrame, rules: DataFrame) -> DataFrame:
+    """The innermost rule (``what``) around each ``key`` of a frame of distinct keys, where there is one."""
+    edges = range_edges(keys)
+    nested = _nested_rules(rules).withColumn("range", range_of(F.col("key"), edges))
+    marks = nested.select("range", "key", "stack").unionByName(_open_at_start(nested, len(edges) + 1))
+    looked_up = keys.select("key", range_of(F.col("key"), edges).alias("range"), F.lit(True).alias("asked"))
+    rows = looked_up.unionByName(marks, allowMissingColumns=True)
+    order = Window.partitionBy("range").orderBy("key", F.col("asked").isNotNull()).rowsBetween(Window.unboundedPreceding, 0)
+    swept = rows.withColumn("open", F.last("stack", ignorenulls=True).over(order)).where("asked AND open IS NOT NULL")
+    fitting = F.filter("open", lambda r: F.startswith(F.col("key"), r["key"]))
+    return swept.select("key", F.get(fitting, F.size(fitting) - 1)["what"].alias("what")).where("what IS NOT NULL")
+
+
 def match_rules(addresses: DataFrame, rules: DataFrame) -> DataFrame:
     """The longest rule that fits each distinct ``host`` and ``path``.
 
     Returns ``host``, ``path``, ``rule`` and ``action``; addresses that no rule fits are
-    left out.
+    left out. Many addresses may share a key, such as the start pages of all hosts under
+    one top-level domain, so each key is swept once and its rule joined back.
     """
     depths = [row[0] for row in rules.select(F.size(F.split("host", r"\."))).distinct().collect()]
     # Rules hold for subdomains: look a host up under its last one, two, ... labels.
@@ -74,17 +88,7 @@ def match_rules(addresses: DataFrame, rules: DataFrame) -> DataFrame:
     keys = F.transform(ends, lambda n: F.concat(
         F.array_join(F.reverse(F.slice(labels, F.size(labels) - n + 1, n)), "."), F.col("path")))
     looked_up = addresses.select("host", "path").distinct().select("host", "path", F.explode(keys).alias("key"))
-
-    edges = range_edges(looked_up.select("key"))
-    nested = _nested_rules(rules).withColumn("range", range_of(F.col("key"), edges))
-    marks = nested.select("range", "key", "stack").unionByName(_open_at_start(nested, len(edges) + 1))
-    rows = looked_up.withColumn("range", range_of(F.col("key"), edges)).unionByName(marks, allowMissingColumns=True)
-
-    sweep = Window.partitionBy("range").orderBy("key", F.col("host").isNotNull()).rowsBetween(Window.unboundedPreceding, 0)
-    swept = rows.withColumn("open", F.last("stack", ignorenulls=True).over(sweep)).where("host IS NOT NULL AND open IS NOT NULL")
-    fitting = F.filter("open", lambda r: F.startswith(F.col("key"), r["key"]))
-    innermost = F.get(fitting, F.size(fitting) - 1)["what"]
-    return (swept.select("host", "path", innermost.alias("what")).where("what IS NOT NULL")
+    return (looked_up.join(_sweep(looked_up.select("key").distinct(), rules), "key")
             .groupBy("host", "path").agg(F.max(F.struct(F.length("what.rule"), "what")).alias("best"))
             .select("host", "path", "best.what.rule", "best.what.action"))
 

@@ -70,6 +70,15 @@ def test_longest_rule_wins(spark):
                      4: (None, "allow"), 5: (None, "allow"), 6: (None, "allow"), 7: ("net/x/long", "allow")}
 
 
+def test_hosts_that_share_a_key_are_judged_apart(spark):
+    """Start pages of one top-level domain share a key; so do repeated pages."""
+    listed = spark.createDataFrame([("com", "/", "block"), ("h7.com", "/", "allow")], "host string, path string, action string")
+    pages = spark.range(3000).selectExpr("id AS page_id", "concat('http://h', id % 1000, '.com/') AS url")
+    found = {(r.rule, r.verdict): r["count"] for r in url_rules.judge_urls(pages, listed, ["page_id"]).groupBy("rule", "verdict").count().collect()}
+    assert found == {("com/", "block"): 2997, ("h7.com/", "allow"): 3}
+    assert url_rules.judge_urls(pages.limit(0), listed, ["page_id"]).count() == 0
+
+
 def paragraphs(text):
     head = text.split("\n")[0][:256]
     first = {head[a:b] for a, b in ((0, 1), (1, 4), (4, 16), (16, 64), (64, 256))} - {""}
@@ -170,6 +179,26 @@ def test_rates_reach_the_targets(spark):
     assert mixing.take_at_rates(mixed).columns == docs.columns
 
 
+def members(spark, posteriors):
+    return spark.createDataFrame([(100, [1 - p, p]) for p in posteriors], "tokens long, posterior array<double>")
+
+
+def test_rates_below_one_reach_the_targets_too(spark):
+    """Also where the wanted domain is the scarce one, and without touching what is wanted."""
+    for posteriors, wanted in (([0.02] * 30 + [0.99] * 70, 0.97), ([0.01] * 99 + [0.99], 0.3), ([0.4, 0.6, 0.9] * 9, 0.8)):
+        docs = members(spark, posteriors)
+        rate = mixing.fit_rates(docs, np.array([1 - wanted, wanted]), most=1)
+        rated = [(r.p, r.rate) for r in docs.select(F.col("posterior")[1].alias("p"), rate.alias("rate")).collect()]
+        assert all(0 <= r <= 1 for _, r in rated)
+        assert abs(sum(p * r for p, r in rated) / sum(r for _, r in rated) - wanted) <= 0.002
+        assert max(r for _, r in rated) > 0.97
+
+
+def test_targets_out_of_reach_are_reported(spark):
+    with pytest.warns(UserWarning, match="no rates found"):
+        mixing.fit_rates(members(spark, [0.5, 0.6, 0.7]), np.array([0.03, 0.97]), most=1)
+
+
 def test_fewest_phrases_win(spark):
     samples = {"en": "the river runs by the old stone house and the trees " * 3, "de": "der fluss rauscht am alten haus und die bäume " * 3}
     texts = [(0, "by the trees and the house"), (1, "und die alten bäume am fluss"), (2, None), (3, "12 - 34"), (4, "")]
