@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from strata.llm import language_model, linear_text, mixing, packing, text_sketches, url_rules
+from strata.llm import attention, language_model, linear_text, mixing, packing, text_sketches, url_rules
 from strata.llm.languages import language_of
 from strata.llm.main_text import main_text, main_text_of
 from strata.llm.subwords import encode_texts, load_vocabulary
@@ -222,8 +222,8 @@ def test_baseline_is_exact_for_frequent_and_rare_words(spark, monkeypatch):
 def test_the_254_most_frequent_subwords_are_told_apart():
     ids = np.arange(1000)
     class_of, _, share = language_model.subword_classes(ids, 2000 - ids, 50_000, texts=10)
-    assert len(set(class_of[:254])) == 254 and set(class_of[254:]) == {255}
-    assert len(share) == 256 and abs(share.sum() - 1) < 1e-9
+    assert len(set(class_of[:254])) == 254 and set(class_of[254::2]) == {255} and set(class_of[255::2]) == {256}
+    assert len(share) == 257 and abs(share.sum() - 1) < 1e-9
 
 
 def test_scores_do_not_depend_on_which_words_are_frequent(spark, monkeypatch):
@@ -236,6 +236,38 @@ def test_scores_do_not_depend_on_which_words_are_frequent(spark, monkeypatch):
     assert np.allclose(*found, atol=1e-6)
 
 
+def test_tokens_are_scored_like_a_plain_loop():
+    draw = np.random.default_rng(3)
+    classes, bounds = draw.integers(0, attention.CLASSES, 150), np.array([0, 1, 70, 150])
+    model = attention.new_model(np.full(attention.CLASSES, 1 / attention.CLASSES))
+    model.distance[:] = draw.normal(0, 0.5, len(model.distance))
+    group = draw.random(attention.CLASSES) < 0.4
+    found, grouped = attention.score_tokens(model, classes, bounds, group)
+    for begin, end in zip(bounds, bounds[1:]):
+        before = [attention.START, *classes[begin:end - 1]]
+        for i in range(end - begin):
+            # A window starts 16 tokens before the 32 that it scores.
+            seen = range(max(0, i // 32 * 32 - 16), i + 1)
+            weight = np.exp([model.query[before[i]] @ model.key[before[j]] / 4 + model.distance[i - j] for j in seen])
+            mixed = sum(w * model.value[before[j]] for w, j in zip(weight, seen)) / weight.sum()
+            chance = np.exp(np.concatenate([mixed, model.own[before[i]]]) @ model.out + model.bias)
+            chance /= chance.sum()
+            assert abs(found[begin + i] - np.log(chance[classes[begin + i]])) < 1e-4
+            assert abs(grouped[begin + i] - np.log(chance[group].sum())) < 1e-4
+
+
+def test_probabilities_of_different_texts_add_up_to_one_at_most(spark, monkeypatch):
+    """The texts are all words of one or two letters, some of them never seen in training, and the empty text."""
+    monkeypatch.setattr(language_model, "SHARE_TOKENS", 20_000)
+    letters = "abcdefgh"
+    words = [*letters, *(a + b for a in letters for b in letters), ""]
+    seen = [(i, draw) for i, draw in enumerate(random.Random(4).choices(words, k=400))]
+    docs = spark.createDataFrame([*seen, *((1000 + i, word) for i, word in enumerate(words))], "doc_id int, text string")
+    scored = language_model.score_documents(docs, F.col("doc_id") >= 1000, f"{FOLDER}/byte_bpe_50k.tiktoken").where("held_out")
+    total = scored.agg(F.sum(F.pow(F.lit(10.0), "score"))).first()[0]
+    assert 0.2 < total <= 1
+
+
 def test_network_learns_from_every_document(spark, monkeypatch):
     def count_only(model, classes, bounds, *rest):
         return model._replace(bias=model.bias + np.float32(len(bounds) - 1))
@@ -244,7 +276,7 @@ def test_network_learns_from_every_document(spark, monkeypatch):
     monkeypatch.setattr(language_model, "train", count_only)
     monkeypatch.setattr(language_model, "SHARE_TOKENS", 10_000)
     docs = labelled(spark, 3000)
-    class_of, share = np.full(60_000, 255), np.full(256, 1 / 256)
+    class_of, share = np.full(120_000, 255), np.full(257, 1 / 257)
     model = language_model.train_network(docs, f"{FOLDER}/byte_bpe_50k.tiktoken", class_of, share, 50_000)
     added = model.bias[0] - language_model.new_model(share).bias[0]
     assert abs(added * 5 - 3000) < 0.01
