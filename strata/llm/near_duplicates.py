@@ -13,7 +13,7 @@ from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.llm.components import connected_components
@@ -113,6 +113,15 @@ def _block_masks(radius: int) -> list[int]:
     return [a | b for a, b in combinations(blocks, 2)]
 
 
+def _finer_masks(mask: int, radius: int) -> list[int]:
+    """Masks that keep ``mask`` and add one of ``radius + 1`` parts of the other bits.
+
+    Fingerprints that agree on ``mask`` and lie within the radius agree on one part.
+    """
+    rest = [1 << bit for bit in range(64) if not mask >> bit & 1]
+    return [mask | sum(rest[part::radius + 1]) for part in range(radius + 1)]
+
+
 def _signed(value: int) -> int:
     return value - (1 << 64) if value >> 63 else value
 
@@ -136,11 +145,11 @@ def _links(radius: int):
                 [pa.array([p[k] for p in pairs], pa.int64()) for k in (0, 1)], schema=schema)
 
         for batch in batches:
-            for band, block, shard, query, value, node in zip(*(c.to_pylist() for c in batch.columns), strict=True):
-                if (band, block, shard) != key:
+            for mask, block, shard, query, value, node in zip(*(c.to_pylist() for c in batch.columns), strict=True):
+                if (mask, block, shard) != key:
                     if parent:
                         yield links()
-                    key, tree, parent = (band, block, shard), BKTree(), {}
+                    key, tree, parent = (mask, block, shard), BKTree(), {}
                 value &= (1 << 64) - 1
                 if not query:
                     tree.add(value, node)
@@ -154,27 +163,39 @@ def _links(radius: int):
     return run
 
 
+def _blocks(nodes: DataFrame, masks: Column) -> DataFrame:
+    """Each node once per mask, with the ``block`` of bits that it keeps, where others share it."""
+    members = (nodes.select("fingerprint", "node", F.explode(masks).alias("mask"))
+               .withColumn("block", F.col("fingerprint").bitwiseAND(F.col("mask"))))
+    sizes = members.groupBy("mask", "block").agg(F.count("*").alias("n")).where("n > 1")
+    return members.join(sizes, ["mask", "block"])
+
+
 def link_fingerprints(nodes: DataFrame, radius: int, tree_size: int = TREE_SIZE) -> DataFrame:
     """Links (``a``, ``b``) that join all ``nodes`` within the radius of each other.
 
     ``nodes`` has distinct ``fingerprint`` values with a ``node`` number each. They
-    are dealt into shards by the blocks of bits they share, and a shard that holds
-    more than ``tree_size`` is split over several trees. Every fingerprint visits
-    the trees of its shards, so a search never meets unrelated fingerprints.
+    are dealt into shards by the blocks of bits they share. A shard that holds more
+    than ``tree_size`` is dealt once more, by further bits, and what is still too full
+    then is split over several trees. Every fingerprint visits the trees of its
+    shards, so a search never meets unrelated fingerprints.
     """
-    masks = F.array(*(F.struct(F.lit(k).alias("band"), F.col("fingerprint").bitwiseAND(F.lit(_signed(m))).alias("block"))
-                      for k, m in enumerate(_block_masks(radius))))
-    members = nodes.select("fingerprint", "node", F.inline(masks))
-    trees = (members.groupBy("band", "block").agg(F.count("*").alias("n")).where("n > 1")
-             .select("band", "block", F.ceil(F.col("n") / tree_size).cast("int").alias("trees")))
-    placed = members.join(trees, ["band", "block"]).withColumn("own", F.pmod(F.xxhash64("fingerprint"), "trees").cast("int"))
+    masks = _block_masks(radius)
+    literals = lambda values: F.array(*(F.lit(_signed(value)) for value in values))
+    finer = F.create_map(*(part for mask in masks for part in (F.lit(_signed(mask)), literals(_finer_masks(mask, radius)))))
+    coarse = staged(_blocks(nodes, literals(masks)))
+    crowded = coarse.where(F.col("n") > tree_size)
+    members = coarse.where(F.col("n") <= tree_size).unionByName(_blocks(crowded, finer[F.col("mask")]))
+
+    trees = F.ceil(F.col("n") / tree_size).cast("int")
+    placed = members.withColumn("trees", trees).withColumn("own", F.pmod(F.xxhash64("fingerprint"), "trees").cast("int"))
     # A fingerprint is stored in its own tree and looks for partners there and in
     # the later ones; the earlier trees' members come to it.
     visits = F.array_insert(F.transform(F.sequence("own", F.col("trees") - 1), lambda s: F.struct(s.alias("shard"), F.lit(True).alias("query"))),
                             1, F.struct(F.col("own").alias("shard"), F.lit(False).alias("query")))
-    rows = placed.select("band", "block", F.inline(visits), "fingerprint", "node")
-    return (rows.repartition("band", "block", "shard").sortWithinPartitions("band", "block", "shard", "query")
-            .select("band", "block", "shard", "query", "fingerprint", "node")
+    rows = placed.select("mask", "block", F.inline(visits), "fingerprint", "node")
+    return (rows.repartition("mask", "block", "shard").sortWithinPartitions("mask", "block", "shard", "query")
+            .select("mask", "block", "shard", "query", "fingerprint", "node")
             .mapInArrow(_links(radius), "a long, b long"))
 
 

@@ -86,6 +86,17 @@ def test_links_join_all_close_fingerprints_across_split_trees(spark):
     assert [linked.get(i, i) for i in range(len(values))] == root
 
 
+def test_a_crowded_block_is_dealt_by_further_bits(spark):
+    """All fingerprints share half of their bits; few of them are close."""
+    random = np.random.default_rng(5)
+    values = sorted({int(v) for v in random.integers(0, 1 << 32, 3000)} | {1 << 40 | 5, 1 << 40 | 6})
+    nodes = spark.createDataFrame([(v, i) for i, v in enumerate(values)], "fingerprint long, node long")
+    found = {frozenset((r.a, r.b)) for r in link_fingerprints(nodes, 2, tree_size=100).collect()}
+    array = np.array(values, np.uint64)
+    close = {frozenset((i, int(j))) for i, v in enumerate(array) for j in np.flatnonzero(np.bitwise_count(array ^ v) <= 2) if i != j}
+    assert close and found == close
+
+
 def test_long_chain_is_one_component(spark):
     chain = spark.range(1, 200).selectExpr("id AS a", "id - 1 AS b")
     found = connected_components(chain).collect()
