@@ -51,13 +51,8 @@ def test_gold_create_guard_refuses_second_create(spark, source_dir):
 def test_cleaned_counts_are_stored_without_a_shuffle(spark, namespace, source_dir):
     from strata.sources import feeds
     feed = feeds.read_feed(spark, source_dir, feeds.CRASH_FACTORS)
-    spark.sparkContext.setJobGroup(namespace, "store cleaned counts")
-    try:
-        name = write_silver(spark, "crashfactors_silver", feed.repartition(3).localCheckpoint(), namespace)
-    finally:
-        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
-    tracker = spark.sparkContext.statusTracker()
-    jobs = [tracker.getJobInfo(job) for job in tracker.getJobIdsForGroup(namespace)]
-    # The checkpoint deals the rows with a shuffle; the write after it has a single stage.
-    assert len(max(jobs, key=lambda job: job.jobId).stageIds) == 1
+    name = write_silver(spark, "crashfactors_silver", feed.repartition(3).localCheckpoint(), namespace)
+    # A shuffle would merge these few rows into one task.
+    tasks = {row[0].split("-")[1] for row in spark.table(name).select("_metadata.file_name").collect()}
+    assert len(tasks) == 3
     assert spark.table(name).count() == feed.count()
