@@ -74,8 +74,8 @@ def _locations(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 # Each analysis is a transform of a crash-location frame (the feed, or the
-# stored roadcrash_silver table, whose buckets on the reference number let the
-# de-duplication run without a shuffle) and a job reading the stored feed.
+# stored roadcrash_silver table, whose buckets on the reference number, if it has
+# any, let the de-duplication run without a shuffle) and a job reading the stored feed.
 
 
 CASUALTY_CLASS_SUMS = {

@@ -56,3 +56,17 @@ def test_cleaned_counts_are_stored_without_a_shuffle(spark, namespace, source_di
     tasks = {row[0].split("-")[1] for row in spark.table(name).select("_metadata.file_name").collect()}
     assert len(tasks) == 3
     assert spark.table(name).count() == feed.count()
+
+
+def test_build_stores_crashes_without_a_shuffle(spark, namespace, source_dir):
+    from strata.plans.crash_build import BRONZE_TABLES, build_silver
+    from strata.sources import feeds
+    from strata.sources.tables import bucket_spec
+    for feed, table in BRONZE_TABLES.items():
+        write_table(feeds.read_feed(spark, source_dir, feed).repartition(3), f"{namespace}.{table}")
+    build_silver(spark, namespace)
+    name = f"{namespace}.roadcrash_silver"
+    tasks = {row[0].split("-")[1] for row in spark.table(name).select("_metadata.file_name").collect()}
+    assert len(tasks) == 3 and bucket_spec(spark, name) is None
+    assert spark.table(name).count() == spark.table(f"{namespace}.roadcrash_bronze").count()
+    assert spark.conf.get("spark.sql.maxConcurrentOutputFileWriters") == "0"
