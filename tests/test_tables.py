@@ -1,6 +1,7 @@
 """Stored tables: overwrite, create-only, partitions, comments and tags, plans."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from strata.plans.crash_silver import write_silver
 from strata.sources.tables import ensure_namespace, table_annotation, write_table
@@ -58,15 +59,18 @@ def test_cleaned_counts_are_stored_without_a_shuffle(spark, namespace, source_di
     assert spark.table(name).count() == feed.count()
 
 
-def test_build_stores_crashes_without_a_shuffle(spark, namespace, source_dir):
+def test_build_stores_crashes_without_a_shuffle(spark, namespace):
     from strata.plans.crash_build import BRONZE_TABLES, build_silver
     from strata.sources import feeds
     from strata.sources.tables import bucket_spec
     for feed, table in BRONZE_TABLES.items():
-        write_table(feeds.read_feed(spark, source_dir, feed).repartition(3), f"{namespace}.{table}")
+        # Made-up rows of two years.
+        columns = [((F.col("id") % 2 + 2020) if f.name == "crash_year" else F.col("id")).cast(f.dataType).alias(f.name)
+                   for f in feeds.FEED_SCHEMAS[feed]]
+        write_table(spark.range(60, numPartitions=3).select(columns), f"{namespace}.{table}")
     build_silver(spark, namespace)
     name = f"{namespace}.roadcrash_silver"
     tasks = {row[0].split("-")[1] for row in spark.table(name).select("_metadata.file_name").collect()}
     assert len(tasks) == 3 and bucket_spec(spark, name) is None
-    assert spark.table(name).count() == spark.table(f"{namespace}.roadcrash_bronze").count()
+    assert spark.table(name).count() == 60
     assert spark.conf.get("spark.sql.maxConcurrentOutputFileWriters") == "0"
