@@ -7,6 +7,7 @@ keys and values depend only on a token's class, so they are rows of small tables
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -24,6 +25,10 @@ CONTEXT = 16
 # Bound of every parameter but the bias, which keeps exponentials within single precision.
 LARGEST = np.float32(1.5)
 
+LOG2E = np.float32(np.log2(np.e))
+SCALE = np.float32(WIDTH ** -0.5)
+BLOCK = 512  # rows of logits that fit into the cache of a processor core
+
 
 class Model(NamedTuple):
     query: np.ndarray
@@ -66,41 +71,89 @@ def cut_windows(classes: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np
 def _add_rows(classes: np.ndarray, rows: np.ndarray) -> np.ndarray:
     """Sum of the rows of each class."""
     order = np.argsort(classes.astype(np.int16), kind="stable")
-    there, first = np.unique(classes[order], return_index=True)
+    count = np.bincount(classes, minlength=CLASSES + 1)
+    there = np.flatnonzero(count)
+    first = (np.cumsum(count) - count)[there]
     total = np.zeros((CLASSES + 1, rows.shape[1]), np.float32)
-    total[there] = np.add.reduceat(rows[order], first)
+    # Numbers are added in pairs, as complex ones, which takes half the steps.
+    total[there] = np.add.reduceat(rows.take(order, axis=0).view(np.complex64), first).view(np.float32)
     return total
 
 
-def _slopes(model: Model, windows: np.ndarray, target: np.ndarray, absent: np.ndarray) -> list[np.ndarray]:
-    """Gradient of the mean loss of the scored positions, by parameter table."""
+class Places(NamedTuple):
+    """What the network makes of the scored positions of some windows."""
+
+    query: np.ndarray
+    key: np.ndarray
+    value: np.ndarray  # with a last column of ones, which sums the weights
+    weight: np.ndarray  # of each key for each query, not yet divided by their sum
+    share: np.ndarray  # one divided by that sum
+    seen: np.ndarray  # a row for each position, with a last column of ones for the bias
+
+
+def _look(model: Model, windows: np.ndarray, absent: np.ndarray) -> Places:
+    """Run the network over windows of classes.
+
+    Exponentials are taken to base 2, which numpy computes twice as fast, so the small
+    tables are scaled before their rows are spread over the positions.
+    """
     lag, ahead = _lags()
-    asked, scale = windows[:, CONTEXT:], np.float32(WIDTH ** -0.5)
-    q, k, v = model.query[asked] * scale, model.key[windows], model.value[windows]
-    weight = q @ k.transpose(0, 2, 1)
-    weight += np.where(ahead, np.float32(-1e9), model.distance[lag])
-    weight += (absent * np.float32(-1e9))[:, None, :]
-    np.exp(weight, out=weight)
-    weight /= np.maximum(weight.sum(-1, keepdims=True), np.float32(1e-30))
-    # A last column of ones takes the bias through the same products.
-    ones = np.ones((len(windows), SCORED, 1), np.float32)
-    seen = np.concatenate([weight @ v, model.own[asked], ones], axis=-1).reshape(-1, 2 * WIDTH + 1)
-    slope = seen @ np.vstack([model.out, model.bias])
-    np.exp(slope, out=slope)
-    there = ~absent[:, CONTEXT:].ravel()
-    slope *= (there / (slope @ np.ones(CLASSES, np.float32) * there.sum()))[:, None].astype(np.float32)
-    slope[np.arange(len(slope)), target.ravel()] -= there / np.float32(there.sum())
-
-    to_seen = slope @ model.out.T
-    to_mix = to_seen[:, :WIDTH].reshape(len(windows), SCORED, WIDTH)
-    to_weight = to_mix @ v.transpose(0, 2, 1)
-    to_score = weight * (to_weight - (weight * to_weight).sum(-1, keepdims=True))
-    by_asked = _add_rows(asked.ravel(), np.hstack([(to_score @ k).reshape(-1, WIDTH) * scale, to_seen[:, WIDTH:]]))
+    asked = windows[:, CONTEXT:]
+    ones = np.ones((CLASSES + 1, 1), np.float32)
+    query, key = (model.query * (LOG2E * SCALE)).take(asked, axis=0), model.key.take(windows, axis=0)
+    value = np.hstack([model.value, ones]).take(windows, axis=0)
+    weight = query @ key.transpose(0, 2, 1)
+    weight += (model.distance * LOG2E)[lag]
+    np.exp2(weight, out=weight)
+    weight *= ~ahead
+    cut = np.flatnonzero(absent.any(axis=1))
+    weight[cut] *= ~absent[cut][:, None, :]
+    mixed = weight @ value
+    share = 1 / np.maximum(mixed[..., WIDTH:], np.float32(1e-30))
+    seen = np.concatenate([mixed[..., :WIDTH] * share, np.hstack([model.own, ones]).take(asked, axis=0)], axis=-1)
+    return Places(query, key, value, weight, share, seen.reshape(-1, 2 * WIDTH + 1))
+
+
+def _blocks(model: Model, seen: np.ndarray) -> Iterator[tuple[slice, np.ndarray]]:
+    """Logits of all classes, to base 2, for a block of rows at a time.
+
+    The next block takes the place of the last one, which is still in the processor's cache.
+    """
+    table, room = np.vstack([model.out, model.bias]) * LOG2E, np.empty((BLOCK, CLASSES), np.float32)
+    for first in range(0, len(seen), BLOCK):
+        rows = seen[first:first + BLOCK]
+        yield slice(first, first + len(rows)), np.matmul(rows, table, out=room[:len(rows)])
+
+
+def _slopes(model: Model, windows: np.ndarray, target: np.ndarray, absent: np.ndarray) -> list[np.ndarray]:
+    """Gradient of the mean loss of the scored positions, by parameter table.
+
+    Divisors are applied to the narrow side of each product, never to a row of all classes.
+    """
+    query, key, value, weight, share, seen = _look(model, windows, absent)
+    there, target, every = ~absent[:, CONTEXT:].ravel(), target.ravel(), np.ones(CLASSES, np.float32)
+    to_seen, out, bias = np.empty((len(seen), 2 * WIDTH), np.float32), np.zeros_like(model.out.T), np.zeros_like(model.bias)
+    for rows, slope in _blocks(model, seen):
+        np.exp2(slope, out=slope)
+        total = slope @ every
+        slope[np.arange(len(slope)), target[rows]] -= total
+        rate = there[rows] / (total * np.float32(there.sum()))
+        to_seen[rows] = slope @ model.out.T * rate[:, None]
+        out += slope.T @ (seen[rows, :-1] * rate[:, None])
+        bias += rate @ slope
+
+    mixed, to_mix = (rows[:, :WIDTH].reshape(*share.shape[:2], WIDTH) for rows in (seen, to_seen))
+    to_value = np.empty((*share.shape[:2], WIDTH + 1), np.float32)
+    np.multiply(to_mix, share, out=to_value[..., :WIDTH])
+    to_value[..., WIDTH] = -np.einsum("nqw,nqw->nq", to_value[..., :WIDTH], mixed)
+    to_score = to_value @ value.transpose(0, 2, 1)
+    to_score *= weight
+
+    by_asked = _add_rows(windows[:, CONTEXT:].ravel(), np.hstack([(to_score @ key).reshape(-1, WIDTH), to_seen[:, WIDTH:]]))
     by_seen = _add_rows(windows.ravel(), np.concatenate(
-        [to_score.transpose(0, 2, 1) @ q, weight.transpose(0, 2, 1) @ to_mix], axis=-1).reshape(-1, 2 * WIDTH))
-    distance = np.bincount(lag.ravel(), to_score.sum(0).ravel(), len(model.distance)).astype(np.float32)
-    out = seen.T @ slope
-    return [by_asked[:, :WIDTH], by_seen[:, :WIDTH], by_seen[:, WIDTH:], by_asked[:, WIDTH:], distance, out[:-1], out[-1]]
+        [to_score.transpose(0, 2, 1) @ query, weight.transpose(0, 2, 1) @ to_value[..., :WIDTH]], axis=-1).reshape(-1, 2 * WIDTH))
+    distance = np.bincount(_lags()[0].ravel(), to_score.sum(0).ravel(), len(model.distance))
+    return [by_asked[:, :WIDTH] * SCALE, by_seen[:, :WIDTH] / LOG2E, by_seen[:, WIDTH:], by_asked[:, WIDTH:], distance, out.T, bias]
 
 
 def train(model: Model, classes: np.ndarray, bounds: np.ndarray, passes: int = 1, begun: float = 0, ended: float = 1,
@@ -110,24 +163,27 @@ def train(model: Model, classes: np.ndarray, bounds: np.ndarray, passes: int = 1
     ``begun`` and ``ended`` tell which part of the whole training this is: the steps
     become smaller in its second half.
     """
-    model, random = Model(*(table.copy() for table in model)), np.random.default_rng(seed)
     if not len(classes):
-        return model
+        return Model(*(table.copy() for table in model))
+    # All parameters lie in one array, the bias last, so that a step takes few calls.
+    ends = np.cumsum([table.size for table in model])
+    values = np.concatenate([table.ravel() for table in model])
+    model = Model(*(part.reshape(table.shape) for part, table in zip(np.split(values, ends[:-1]), model, strict=True)))
+    random = np.random.default_rng(seed)
     before = np.concatenate([[START], classes[:-1]])
     before[bounds[:-1]] = START
     at, absent = cut_windows(classes, bounds)
     batches = [rows for _ in range(passes) for rows in np.array_split(random.permutation(len(at)), -(-len(at) // batch))]
-    first, second = [np.zeros_like(p) for p in model], [np.zeros_like(p) for p in model]
+    first, second = np.zeros_like(values), np.zeros_like(values)
     for step, rows in enumerate(batches, 1):
         slopes = _slopes(model, before[at[rows]], classes[at[rows][:, CONTEXT:]], absent[rows])
+        slope = np.concatenate([part.ravel() for part in slopes], dtype=np.float32)
         done = begun + (ended - begun) * step / (len(batches) + 1)
         pace = rate * min(1, 2 * (1 - done)) * (1 - 0.999 ** step) ** 0.5 / (1 - 0.9 ** step)
-        for value, slope, m, s in zip(model, slopes, first, second, strict=True):
-            m += 0.1 * (slope - m)
-            s += 0.001 * (slope ** 2 - s)
-            value -= (pace * m / (np.sqrt(s) + 1e-8)).astype(np.float32)
-            if value is not model.bias:
-                np.clip(value, -LARGEST, LARGEST, out=value)
+        first += 0.1 * (slope - first)
+        second += 0.001 * (slope ** 2 - second)
+        values -= pace * first / (np.sqrt(second) + 1e-8)
+        np.clip(values[:ends[-2]], -LARGEST, LARGEST, out=values[:ends[-2]])
     return model
 
 
@@ -136,9 +192,6 @@ def score_tokens(model: Model, classes: np.ndarray, bounds: np.ndarray, group: n
     """Natural log probability of every class, given those before it in its text.
 
     The second result is that of any class of ``group`` (a mask) in the same place.
-
-    The same arithmetic as in training, with as few passes over large arrays as possible:
-    scales and biases are folded into the tables, and sums come out of the products.
     """
     out, any_of_group = np.zeros(len(classes)), np.zeros(len(classes))
     if not len(classes):
@@ -146,28 +199,15 @@ def score_tokens(model: Model, classes: np.ndarray, bounds: np.ndarray, group: n
     before = np.concatenate([[START], classes[:-1]])
     before[bounds[:-1]] = START
     at, absent = cut_windows(classes, bounds)
-    lag, ahead = _lags()
-    ones = np.ones((CLASSES + 1, 1), np.float32)
-    query, value = model.query * np.float32(WIDTH ** -0.5), np.hstack([model.value, ones])
-    own = (np.hstack([model.own, ones]) @ np.vstack([model.out[WIDTH:], model.bias])).astype(np.float32)
-    sums = np.stack([np.ones(CLASSES), group], axis=1).astype(np.float32)
-    place = np.where(ahead, np.float32(-1e9), model.distance[lag])
+    every, grouped = np.ones(CLASSES, np.float32), group.astype(np.float32)
     for first in range(0, len(at), batch):
         rows = slice(first, first + batch)
-        windows = before[at[rows]]
-        asked = windows[:, CONTEXT:]
-        weight = query[asked] @ model.key[windows].transpose(0, 2, 1)
-        weight += place
-        weight += (absent[rows] * np.float32(-1e9))[:, None, :]
-        np.exp(weight, out=weight)
-        seen = weight @ value[windows]
-        mixed = seen[..., :WIDTH] / np.maximum(seen[..., WIDTH:], 1e-30)
-        logits = mixed.reshape(-1, WIDTH) @ model.out[:WIDTH]
-        logits += own[asked.ravel()]
         scored, there = at[rows, CONTEXT:].ravel(), ~absent[rows, CONTEXT:].ravel()
-        picked = logits[np.arange(len(logits)), classes[scored]]
-        np.exp(logits, out=logits)
-        every, grouped = np.log(np.maximum(logits @ sums, 1e-30)).T
-        out[scored[there]] = (picked - every)[there]
-        any_of_group[scored[there]] = (grouped - every)[there]
-    return out, any_of_group
+        for part, logits in _blocks(model, _look(model, before[at[rows]], absent[rows]).seen):
+            own, inside = scored[part], there[part]
+            picked = logits[np.arange(len(logits)), classes[own]]
+            np.exp2(logits, out=logits)
+            total = np.log2(logits @ every)
+            out[own[inside]] = (picked - total)[inside]
+            any_of_group[own[inside]] = (np.log2(np.maximum(logits @ grouped, np.float32(1e-30))) - total)[inside]
+    return out / LOG2E, any_of_group / LOG2E

@@ -3,6 +3,7 @@ import os
 import random
 import re
 import time
+import tracemalloc
 import zlib
 
 import numpy as np
@@ -256,6 +257,35 @@ def test_tokens_are_scored_like_a_plain_loop():
             assert abs(grouped[begin + i] - np.log(chance[group].sum())) < 1e-4
 
 
+def test_training_follows_the_slope_of_the_loss():
+    draw = np.random.default_rng(5)
+    classes, bounds = draw.integers(0, attention.CLASSES, 100), np.array([0, 3, 100])
+    before = np.concatenate([[attention.START], classes[:-1]])
+    before[bounds[:-1]] = attention.START
+    at, absent = attention.cut_windows(classes, bounds)
+    model = attention.new_model(np.full(attention.CLASSES, 1 / attention.CLASSES))
+    slopes = attention._slopes(model, before[at], classes[at][:, attention.CONTEXT:], absent)
+    loss = lambda table, value: -attention.score_tokens(model._replace(**{table: value}), classes, bounds, np.ones(attention.CLASSES, bool))[0].mean()
+    for table, slope in zip(model._fields, slopes, strict=True):
+        # Along its own slope, a table changes the loss by the slope's length.
+        length = np.linalg.norm(slope)
+        step = (slope * (0.05 / length)).astype(np.float32)
+        value = getattr(model, table)
+        assert abs((loss(table, value + step) - loss(table, value - step)) / 0.1 - length) < 0.02 * length + 1e-5, table
+
+
+def test_probabilities_of_all_classes_are_held_for_a_few_positions_only():
+    """Larger arrays would leave the processor's cache between the steps of the arithmetic."""
+    windows = 1024
+    classes = np.random.default_rng(6).integers(0, attention.CLASSES, windows * attention.SCORED)
+    model = attention.new_model(np.full(attention.CLASSES, 1 / attention.CLASSES))
+    tracemalloc.start()
+    attention.score_tokens(model, classes, np.array([0, len(classes)]), np.ones(attention.CLASSES, bool), batch=windows)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < len(classes) * attention.CLASSES * 4
+
+
 def test_probabilities_of_different_texts_add_up_to_one_at_most(spark, monkeypatch):
     """The texts are all words of one or two letters, some of them never seen in training, and the empty text."""
     monkeypatch.setattr(language_model, "SHARE_TOKENS", 20_000)
