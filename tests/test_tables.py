@@ -74,3 +74,19 @@ def test_build_stores_crashes_without_a_shuffle(spark, namespace):
     assert len(tasks) == 3 and bucket_spec(spark, name) is None
     assert spark.table(name).count() == 60
     assert spark.conf.get("spark.sql.maxConcurrentOutputFileWriters") == "0"
+
+
+def test_partition_counts_store_crashes_without_a_shuffle(spark, tmp_path):
+    from strata.plans.crash_silver import silver_partition_counts
+    from strata.session import settled_area
+    from strata.sources import feeds
+    from strata.sources.tables import bucket_spec
+    for feed in feeds.CRASH_FEEDS:
+        # Made-up rows of two years.
+        columns = [((F.col("id") % 2 + 2020) if f.name == "crash_year" else F.col("id")).cast(f.dataType).alias(f.name)
+                   for f in feeds.FEED_SCHEMAS[feed]]
+        spark.range(60, numPartitions=3).select(columns).write.parquet(f"{tmp_path}/{feed}.parquet")
+    rows = silver_partition_counts(spark, str(tmp_path)).collect()
+    assert len(rows) == 12 and {(r["crash_year"], r["rows"]) for r in rows} == {(2020, 30), (2021, 30)}
+    name = f"{settled_area(spark, 'silver_layer', str(tmp_path))[0]}.roadcrash_silver"
+    assert bucket_spec(spark, name) is None
