@@ -38,8 +38,9 @@ ROUNDS = 8
 UNIT = 2.0 ** -32
 
 # Words that make up at least this share of all tokens are looked up in every task, so
-# there are at most 2**20 of them. The other words of a text are joined by a shuffle.
-FREQUENT_SHARE = 2.0 ** -20
+# there are at most 2**22 of them (64 MB), in usual texts some 200,000. The other words of
+# a text are stored and joined by a shuffle, which takes more room than all other steps.
+FREQUENT_SHARE = 2.0 ** -22
 
 # Every text ends with a token of its own: a word hash that stands for no word, and
 # class 0 of the network.

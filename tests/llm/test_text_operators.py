@@ -17,7 +17,7 @@ from strata.llm.languages import language_of
 from strata.llm.main_text import main_text, main_text_of
 from strata.llm.subwords import encode_texts, load_vocabulary
 from strata.llm.toxicity import toxicity_of
-from strata.llm.wordbytes import text_slices
+from strata.llm.wordbytes import text_slices, xxh64
 
 FOLDER = os.environ["TOKENIZER_DIR"]
 
@@ -207,6 +207,11 @@ def test_fewest_phrases_win(spark):
     assert {r.doc_id: r.x.lang for r in found} == {0: "en", 1: "de", 2: "und", 3: "und", 4: "und"}
 
 
+def _word_hash(word):
+    data = np.frombuffer(word.encode(), np.uint8)
+    return int(xxh64(data, np.array([0]), np.array([len(data)])).view(np.int64)[0])
+
+
 def test_baseline_is_exact_for_frequent_and_rare_words(spark, monkeypatch):
     monkeypatch.setattr(language_model, "FREQUENT_SHARE", 0.02)
     docs = labelled(spark, 200).union(spark.createDataFrame([(1000, None, 0), (1001, "Unseen words", 0)], "doc_id int, text string, label int"))
@@ -237,6 +242,21 @@ def test_scores_do_not_depend_on_which_words_are_frequent(spark, monkeypatch):
     assert np.allclose(*found, atol=1e-6)
 
 
+def test_words_that_occur_twice_in_four_million_tokens_are_not_joined(spark, monkeypatch):
+    """Only words that are looked up in every task take no room in the stored scores."""
+    kept = []
+    monkeypatch.setattr(language_model, "staged", lambda df: kept.append(df.localCheckpoint()) or kept[-1])
+    monkeypatch.setattr(language_model, "train_network", lambda docs, ranks_file, class_of, share, tokens: attention.new_model(share))
+    # Made-up counts: the many tokens of the corpus are only counted, not written out.
+    counts = spark.createDataFrame([(False, language_model.END_HASH, 2 ** 22 - 3), (False, _word_hash("twice"), 2), (False, _word_hash("once"), 1),
+                                    (True, 0, 2 ** 22)], "subword boolean, token long, n long")
+    monkeypatch.setattr(language_model, "count_tokens", lambda docs, ranks_file: counts)
+    docs = spark.createDataFrame([(1, "twice"), (2, "once")], "doc_id int, text string")
+    scored = language_model.score_documents(docs, F.lit(False), f"{FOLDER}/byte_bpe_50k.tiktoken")
+    assert {r.n_known for r in scored.collect()} == {2}
+    assert kept[-1].select(F.sum(F.size("rare"))).first()[0] == 0
+
+
 def test_tokens_are_scored_like_a_plain_loop():
     draw = np.random.default_rng(3)
     classes, bounds = draw.integers(0, attention.CLASSES, 150), np.array([0, 1, 70, 150])
